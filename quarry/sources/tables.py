@@ -11,6 +11,14 @@ PIPELINE_TABLES = (
 )
 
 
+def apply_query_conf(spark: SparkSession) -> None:
+    """Runtime settings the jobs rely on: JSON objects with a repeated key keep
+    the last value (as JSON readers do) instead of failing the job, and
+    timestamps render in UTC."""
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -26,6 +34,7 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        apply_query_conf(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
