@@ -140,9 +140,14 @@ def json_diff(audit: DataFrame) -> DataFrame:
 
 def run_state_events(audit: DataFrame) -> DataFrame:
     """Run state-change events: ingestion_runs rows whose new_value has a string 'state'."""
+    return run_state_events_of(dedup_audit(audit))
+
+
+def run_state_events_of(rows: DataFrame) -> DataFrame:
+    """State events of already deduplicated audit rows (batch or stream)."""
     snap = parse_object(F.col("new_value"))
     state_v = snap["state"]
-    return (dedup_audit(audit)
+    return (rows
             .filter(F.col("entity_name") == "ingestion_runs")
             .select("audit_id", F.col("entity_id").alias("run_id"), "performed_at",
                     F.when(F.schema_of_variant(state_v) == "STRING",
