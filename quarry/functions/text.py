@@ -45,10 +45,17 @@ def title_case(c: Column) -> Column:
     """Upper-case a cased letter that starts the text or follows a non-cased
     character; lower-case every other cased letter (o'brien -> O'Brien)."""
     pieces = F.split(c, rf"(?<!{_CASED})(?={_CASED})")
-    return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                               F.lower(F.substring(p, 2, 1 << 30)))),
-        "")
+    return F.array_join(F.transform(pieces, lambda p: F.concat(
+        _title_char(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))), "")
+
+
+def _title_char(ch: Column) -> Column:
+    """Title case of one character: letters whose upper case is two letters
+    (ß -> Ss) keep the first upper and lower the rest; others use the
+    character's own title-case form (dž -> Dž)."""
+    up = F.upper(ch)
+    return F.when(F.length(up) > 1, F.concat(F.substring(up, 1, 1), F.lower(F.substring(up, 2, 1 << 30)))) \
+        .otherwise(F.initcap(ch))
 
 
 def remove_special_chars(c: Column) -> Column:
