@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.patterns import clean_ip
 from quarry.functions.payload import flatten_paths, parse_object, variant_json
 from quarry.functions.text import ustrip
+from quarry.operators.sequence import group_sizes, sequence_within_groups
 
 OPERATION_TYPES = ("INSERT", "UPDATE", "DELETE", "MERGE", "UPLOAD", "CANCEL",
                    "PROCESS_RAW", "PROCESS_ERROR")
@@ -93,15 +94,16 @@ def audit_search(audit: DataFrame, tenants: DataFrame, tenant_id: str | None = "
 
 
 def entity_history(audit: DataFrame) -> DataFrame:
-    rows = dedup_audit(audit)
-    w = Window.partitionBy("entity_name", "entity_id").orderBy("performed_at", "audit_id")
-    wall = Window.partitionBy("entity_name", "entity_id")
-    return (rows.select("audit_id", "entity_name", "entity_id", "operation_type", "performed_at",
-                        F.row_number().over(w).alias("version"),
-                        F.count(F.lit(1)).over(wall).alias("changes"))
-                .withColumn("is_latest", F.col("version") == F.col("changes"))
-                .select("audit_id", "entity_name", "entity_id", "operation_type", "performed_at",
-                        F.col("version").cast("int"), "is_latest", "changes"))
+    """Numbered change history per audited entity (version 1 = oldest).
+
+    Numbering uses range-partitioned slices, so one entity with a huge
+    history is spread over many tasks instead of one."""
+    rows = dedup_audit(audit).select("audit_id", "entity_name", "entity_id", "operation_type", "performed_at")
+    keys, order = ["entity_name", "entity_id"], ["performed_at", "audit_id"]
+    seq = group_sizes(sequence_within_groups(rows, keys, order), keys, "changes")
+    return seq.select("audit_id", "entity_name", "entity_id", "operation_type", "performed_at",
+                      F.col("seq").cast("int").alias("version"),
+                      (F.col("seq") == F.col("changes")).alias("is_latest"), "changes")
 
 
 def _leaves(json_text: Column) -> Column:
