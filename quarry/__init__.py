@@ -9,4 +9,12 @@ configuration rows are compiled to Column expressions so Catalyst optimizes
 them like hand-written code.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# The few vectorized Python helpers run on executors; ship this package with
+# them by value so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]

@@ -200,48 +200,71 @@ def standardize(v: Column, m: Column) -> Column:
     return F.struct(F.when(use, hit).otherwise(v).alias("v"), use.alias("matched"))
 
 
-def mapping_outcomes(payload: Column, mappings: Column) -> Column:
-    """Per mapping (in order): found key, raw value, chained, standardized, valid."""
-    keys = F.map_keys(payload)
-
-    def pick_key(m):
-        cands = F.transform(F.filter(keys, lambda k: F.lower(k) == m["src_lower"]),
-                            lambda k: F.struct(F.length(k).alias("l"), k.alias("k")))
-        return F.array_min(cands)["k"]
-
-    step1 = F.transform(mappings, lambda m: F.struct(m.alias("m"), pick_key(m).alias("key")))
-
-    def evaluate(x):
-        m, key = x["m"], x["key"]
-        raw = payload[key]
-        raw_v = F.struct(variant_text(raw).alias("t"), F.coalesce(is_string(raw), F.lit(False)).alias("s"))
-        return F.struct(m.alias("m"), key.alias("key"), key.isNotNull().alias("found"), raw_v.alias("raw"))
-
-    step2 = F.transform(step1, evaluate)
+def with_payload_index(df: DataFrame, entity_data: str = "entity_data") -> DataFrame:
+    """Add the per-row payload index the mapping evaluation reads:
+
+    * ``__non_object``: the text is not null but not a JSON object;
+    * ``__vals``: key -> (text, is_string) of every top-level value;
+    * ``__keys``: lower-cased key -> the key a mapping uses (the shortest,
+      then lowest in code-point order, among keys equal ignoring case).
+
+    Built once per row so that each mapping costs two small map lookups."""
+    payload = parse_object(F.col(entity_data))
+    keys = F.col("__ks")
+    first_per_lower = F.filter(keys, lambda k, i: (i == 0) | (
+        F.lower(k) != F.lower(F.try_element_at(keys, i))))
+    return (df.withColumn("__p", F.coalesce(payload, F.create_map().cast("map<string,variant>")))
+              .withColumn("__non_object", F.col(entity_data).isNotNull() & payload.isNull())
+              .withColumn("__vals", F.transform_values("__p", lambda k, v: F.struct(
+                  variant_text(v).alias("t"), F.coalesce(is_string(v), F.lit(False)).alias("s"))))
+              .withColumn("__ks", F.array_sort(F.map_keys(F.col("__p")), _key_preference))
+              .withColumn("__kf", first_per_lower)
+              .withColumn("__keys", F.map_from_arrays(F.transform("__kf", lambda k: F.lower(k)), F.col("__kf")))
+              .drop("__p", "__ks", "__kf"))
+
+
+def _key_preference(a: Column, b: Column) -> Column:
+    """Order keys by lower-cased text, then length, then code points."""
+    la, lb = F.lower(a), F.lower(b)
+    return (F.when(la < lb, -1).when(la > lb, 1)
+             .when(F.length(a) < F.length(b), -1).when(F.length(a) > F.length(b), 1)
+             .when(a < b, -1).when(a > b, 1).otherwise(0))
+
+
+def mapping_outcomes(vals: Column, keys: Column, mappings: Column) -> Column:
+    """Per mapping (in order): found key, raw value, chained, standardized, valid.
+
+    ``vals`` and ``keys`` come from :func:`with_payload_index` and must be
+    column references.  Intermediate stages carry the mapping's position, not
+    the mapping itself, so rule chains and lookup tables are never copied."""
+    step1 = F.transform(mappings, lambda m, i: F.struct(
+        i.alias("i"), keys[m["src_lower"]].alias("key")))
+    step2 = F.transform(step1, lambda x: F.struct(
+        x["i"].alias("i"), x["key"].alias("key"), vals[x["key"]].alias("raw")))
 
     def chain(x):
-        mapped = apply_chain(x["raw"], x["m"]["rules"])
-        return F.struct(x["m"].alias("m"), x["key"].alias("key"), x["found"].alias("found"),
-                        x["raw"].alias("raw"), mapped.alias("mapped"))
+        rules = F.try_element_at(mappings, x["i"] + 1)["rules"]
+        mapped = F.when(x["key"].isNotNull(), apply_chain(x["raw"], rules))
+        return F.struct(x["i"].alias("i"), x["key"].alias("key"), x["raw"].alias("raw"), mapped.alias("mapped"))
 
     step3 = F.transform(step2, chain)
 
     def std(x):
-        st = standardize(x["mapped"], x["m"])
-        return F.struct(x["m"].alias("m"), x["key"].alias("key"), x["found"].alias("found"),
-                        x["raw"].alias("raw"), x["mapped"].alias("mapped"), st["v"].alias("std"),
-                        st["matched"].alias("matched"))
+        st = standardize(x["mapped"], F.try_element_at(mappings, x["i"] + 1))
+        return F.struct(x["i"].alias("i"), x["key"].alias("key"), x["raw"].alias("raw"),
+                        x["mapped"].alias("mapped"), st["v"].alias("std"), st["matched"].alias("matched"))
 
     step4 = F.transform(step3, std)
 
     def check(x):
-        valid = F.when(x["m"]["target_ok"], value_is_valid(x["std"]["t"], x["m"]["validation_type"]))
+        m = F.try_element_at(mappings, x["i"] + 1)
+        valid = F.when(m["target_ok"], value_is_valid(x["std"]["t"], m["validation_type"]))
         return F.struct(
-            x["m"]["mapping_id"].alias("mapping_id"), x["m"]["source_field_name"].alias("source_field_name"),
-            x["m"]["canonical_field_id"].alias("canonical_field_id"),
-            x["m"]["target_ok"].alias("target_ok"), x["m"]["target_name"].alias("target_name"),
-            x["m"]["validation_type"].alias("validation_type"),
-            x["key"].alias("key"), x["found"].alias("found"), x["raw"].alias("raw"),
+            m["mapping_id"].alias("mapping_id"), m["source_field_name"].alias("source_field_name"),
+            m["canonical_field_id"].alias("canonical_field_id"),
+            m["target_ok"].alias("target_ok"), m["target_name"].alias("target_name"),
+            m["validation_type"].alias("validation_type"),
+            x["key"].alias("key"), x["key"].isNotNull().alias("found"), x["raw"].alias("raw"),
             x["mapped"].alias("mapped"), x["std"].alias("std"), x["matched"].alias("matched"),
             valid.alias("valid"))
 
@@ -263,12 +286,10 @@ def add_normalize_columns(df: DataFrame, entity_data: str = "entity_data", mappi
     missing required fields) is its own projection so it is evaluated once
     per row; Spark keeps expensive expressions that feed several columns in
     separate projections instead of inlining them."""
-    payload_raw = parse_object(F.col(entity_data))
-    df = (df.withColumn("__non_object", F.col(entity_data).isNotNull() & payload_raw.isNull())
-            .withColumn("__payload", F.coalesce(payload_raw, F.create_map().cast("map<string,variant>")))
+    df = (with_payload_index(df, entity_data)
             .withColumn("__mappings", F.coalesce(F.col(mappings), F.array().cast(MAPPINGS_TYPE)))
             .withColumn("__required", F.coalesce(F.col(required), F.array().cast("array<string>"))))
-    df = df.withColumn("__outcomes", mapping_outcomes(F.col("__payload"), F.col("__mappings")))
+    df = df.withColumn("__outcomes", mapping_outcomes(F.col("__vals"), F.col("__keys"), F.col("__mappings")))
     o = F.col("__outcomes")
     df = df.select("*",
                    F.try_element_at(F.filter(o, lambda x: x["found"] & (~x["target_ok"] | ~x["valid"])),
@@ -347,6 +368,16 @@ def outcome_view(ev: DataFrame) -> DataFrame:
         F.when(ok, F.col("__std_map")).alias("standardized_payload"))
 
 
+def keep_rows(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows where ``cond`` holds, for conditions on expensive derived columns.
+
+    A plain filter would be pushed below the projection that computes those
+    columns, inlining (and so evaluating twice) the whole per-row evaluation;
+    selecting through a generator keeps the filter above it."""
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: F.coalesce(cond, F.lit(False)))))
+
+
 def error_rows(ev: DataFrame) -> DataFrame:
     """The mapping-error row of each failed row."""
     et, fail = F.col("__error_type"), F.col("__fail")
@@ -363,7 +394,7 @@ def error_rows(ev: DataFrame) -> DataFrame:
                 .when(F.col("__non_object"), F.lit("Payload is not a JSON object."))
                 .otherwise(F.format_string("Required canonical field '%s' is missing or empty in final payload.",
                                            F.col("__first_missing"))))
-    return (ev.filter(~F.col("__ok"))
+    return (keep_rows(ev, ~F.col("__ok"))
               .select("staging_id", "tenant_id", "entity_type", et.alias("error_type"),
                       F.when(~payload_err, fail["source_field_name"]).alias("source_field"),
                       F.when(~payload_err, fail["raw"]["t"]).alias("source_value"),
