@@ -55,8 +55,7 @@ def canonical_versions(versions: DataFrame, mappings: DataFrame, trules: DataFra
     return ev.select("entity_id", "tenant_id", "source_system_id", "entity_type", "source_record_id",
                      "staging_id", "raw_record_id", "state", "created_at", "landed_at", "checksum_md5",
                      "entity_data", "run_id",
-                     F.col("__std_map").alias("canonical"), F.col("__ok").alias("valid"),
-                     F.col("__outcomes").alias("outcomes"))
+                     F.col("__std_map").alias("canonical"), F.col("__ok").alias("valid"))
 
 
 def active_entities(versions: DataFrame) -> DataFrame:

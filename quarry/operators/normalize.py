@@ -156,15 +156,14 @@ def required_fields(canonical: DataFrame) -> DataFrame:
 # Per-row evaluation
 # ---------------------------------------------------------------------------
 
-def _falsy(v: Column) -> Column:
-    t, s = v["t"], v["s"]
+def _falsy(t: Column, s: Column) -> Column:
     return (t.isNull() | (s & (t == "")) |
             (~s & (t.isin("false", "[]", "{}") | t.rlike(r"^-?0(\.0+)?([eE][+-]?[0-9]+)?$"))))
 
 
-def apply_rule(v: Column, r: Column) -> Column:
-    """One transformation step on a (t, s) value."""
-    t, s, typ = v["t"], v["s"], r["type"]
+def apply_rule(t: Column, s: Column, r: Column) -> tuple[Column, Column]:
+    """One transformation step on a value given as text ``t`` and is-string ``s``."""
+    typ = r["type"]
 
     def string_only(expr: Column) -> Column:
         return F.when(s & t.isNotNull(), expr).otherwise(t)
@@ -177,27 +176,13 @@ def apply_rule(v: Column, r: Column) -> Column:
               .when(typ == "REGEX_REPLACE",
                     F.when(s & t.isNotNull() & r["regex_ok"],
                            F.regexp_replace(t, r["java_pattern"], r["java_replacement"])).otherwise(t))
-              .when(typ == "NORMALIZE_PHONE", F.when(_falsy(v), t).otherwise(phone_digits(t)))
+              .when(typ == "NORMALIZE_PHONE", F.when(_falsy(t, s), t).otherwise(phone_digits(t)))
               .when(typ == "NORMALIZE_DATE",
-                    F.when(s & ~_falsy(v), normalize_date(t, r["date_pattern"])).otherwise(t))
+                    F.when(s & ~_falsy(t, s), normalize_date(t, r["date_pattern"])).otherwise(t))
               .when(typ == "NORMALIZE_COUNTRY", string_only(F.upper(ustrip(t))))
               .otherwise(t))
-    new_s = F.when((typ == "NORMALIZE_PHONE") & ~_falsy(v), F.lit(True)).otherwise(s)
-    return F.struct(new_t.alias("t"), new_s.alias("s"))
-
-
-def apply_chain(v: Column, rules: Column) -> Column:
-    return F.aggregate(rules, v, lambda acc, r: apply_rule(acc, r))
-
-
-def standardize(v: Column, m: Column) -> Column:
-    """(value, matched): exact key, else first key equal ignoring case, else v."""
-    k = ustrip(v["t"])
-    exact = m["lookup_exact"][k]
-    ci = F.try_element_at(F.filter(m["lookup_entries"], lambda e: e["k_lower"] == F.lower(k)), F.lit(1))["v"]
-    hit = F.coalesce(exact, ci)
-    use = m["has_lookup"] & v["t"].isNotNull() & hit.isNotNull()
-    return F.struct(F.when(use, hit).otherwise(v).alias("v"), use.alias("matched"))
+    new_s = F.when((typ == "NORMALIZE_PHONE") & ~_falsy(t, s), F.lit(True)).otherwise(s)
+    return new_t, new_s
 
 
 def with_payload_index(df: DataFrame, entity_data: str = "entity_data") -> DataFrame:
@@ -231,82 +216,98 @@ def _key_preference(a: Column, b: Column) -> Column:
              .when(a < b, -1).when(a > b, 1).otherwise(0))
 
 
-def mapping_outcomes(vals: Column, keys: Column, mappings: Column) -> Column:
-    """Per mapping (in order): found key, raw value, chained, standardized, valid.
-
-    ``vals`` and ``keys`` come from :func:`with_payload_index` and must be
-    column references.  Intermediate stages carry the mapping's position, not
-    the mapping itself, so rule chains and lookup tables are never copied."""
-    step1 = F.transform(mappings, lambda m, i: F.struct(
-        i.alias("i"), keys[m["src_lower"]].alias("key")))
-    step2 = F.transform(step1, lambda x: F.struct(
-        x["i"].alias("i"), x["key"].alias("key"), vals[x["key"]].alias("raw")))
-
-    def chain(x):
-        rules = F.try_element_at(mappings, x["i"] + 1)["rules"]
-        mapped = F.when(x["key"].isNotNull(), apply_chain(x["raw"], rules))
-        return F.struct(x["i"].alias("i"), x["key"].alias("key"), x["raw"].alias("raw"), mapped.alias("mapped"))
-
-    step3 = F.transform(step2, chain)
-
-    def std(x):
-        st = standardize(x["mapped"], F.try_element_at(mappings, x["i"] + 1))
-        return F.struct(x["i"].alias("i"), x["key"].alias("key"), x["raw"].alias("raw"),
-                        x["mapped"].alias("mapped"), st["v"].alias("std"), st["matched"].alias("matched"))
-
-    step4 = F.transform(step3, std)
-
-    def check(x):
-        m = F.try_element_at(mappings, x["i"] + 1)
-        valid = F.when(m["target_ok"], value_is_valid(x["std"]["t"], m["validation_type"]))
-        return F.struct(
-            m["mapping_id"].alias("mapping_id"), m["source_field_name"].alias("source_field_name"),
-            m["canonical_field_id"].alias("canonical_field_id"),
-            m["target_ok"].alias("target_ok"), m["target_name"].alias("target_name"),
-            m["validation_type"].alias("validation_type"),
-            x["key"].alias("key"), x["key"].isNotNull().alias("found"), x["raw"].alias("raw"),
-            x["mapped"].alias("mapped"), x["std"].alias("std"), x["matched"].alias("matched"),
-            valid.alias("valid"))
-
-    return F.transform(step4, check)
-
-
-def _payload_map(outcomes: Column, field: str) -> Column:
-    ok = F.filter(outcomes, lambda o: o["found"] & o["target_ok"])
-    return F.aggregate(ok, F.create_map().cast(EMPTY_STR_MAP), lambda acc, o: F.map_concat(
-        F.map_filter(acc, lambda k, v: k != o["target_name"]),
-        F.create_map(o["target_name"], o[field]["t"])))
-
-
-def add_normalize_columns(df: DataFrame, entity_data: str = "entity_data", mappings: str = "mappings",
-                          required: str = "required") -> DataFrame:
+def apply_chain(t: Column, s: Column, rules: Column) -> Column:
+    """struct(t, s) after applying ``rules`` in order (one lambda, so the
+    optimizer never copies a step's expression into the next)."""
+    def step(acc, r):
+        t2, s2 = apply_rule(acc["t"], acc["s"], r)
+        return F.struct(t2.alias("t"), s2.alias("s"))
+    return F.aggregate(rules, F.struct(t.alias("t"), s.alias("s")), step)
+
+
+def exploded_outcomes(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per (row, mapping) — rows without mappings keep one row with
+    pos null — with the mapping outcome in struct ``o``.
+
+    Key lookup, lookup tables and validation are code-generated column
+    expressions over the exploded rows; only the short rule chain runs as a
+    lambda.  ``df`` must carry the columns of :func:`with_payload_index` and
+    ``mappings``."""
+    x = df.select(*keep, "__vals", "__keys", F.posexplode_outer("mappings").alias("pos", "m"))
+    x = x.withColumn("__key", F.col("__keys")[F.col("m.src_lower")])
+    hit = F.col("__vals")[F.col("__key")]
+    x = x.withColumn("__t0", hit["t"]).withColumn("__s0", F.coalesce(hit["s"], F.lit(False)))
+    x = x.withColumn("__chain", F.when(F.col("__key").isNotNull(),
+                                       apply_chain(F.col("__t0"), F.col("__s0"), F.col("m.rules"))))
+    x = (x.withColumn("__mt", F.coalesce(F.col("__chain")["t"], F.when(F.col("__key").isNull(), F.col("__t0"))))
+          .withColumn("__ms", F.coalesce(F.col("__chain")["s"], F.col("__s0"))))
+    mt, ms = F.col("__mt"), F.col("__ms")
+    m = F.col("m")
+    k = ustrip(mt)
+    exact = m["lookup_exact"][k]
+    ci = F.try_element_at(F.filter(m["lookup_entries"], lambda e: e["k_lower"] == F.lower(k)), F.lit(1))["v"]
+    x = x.withColumn("__hit", F.when(m["has_lookup"] & mt.isNotNull(), F.coalesce(exact, ci)))
+    hit_v = F.col("__hit")
+    x = (x.withColumn("__matched", hit_v.isNotNull())
+          .withColumn("__std_t", F.when(hit_v.isNotNull(), hit_v["t"]).otherwise(mt))
+          .withColumn("__std_s", F.when(hit_v.isNotNull(), hit_v["s"]).otherwise(ms)))
+    valid = F.when(m["target_ok"], value_is_valid(F.col("__std_t"), m["validation_type"]))
+    o = F.struct(
+        m["mapping_id"].alias("mapping_id"), m["source_field_name"].alias("source_field_name"),
+        m["canonical_field_id"].alias("canonical_field_id"), m["target_ok"].alias("target_ok"),
+        m["target_name"].alias("target_name"), m["validation_type"].alias("validation_type"),
+        F.col("__key").alias("key"), F.col("__key").isNotNull().alias("found"),
+        F.struct(F.col("__t0").alias("t"), F.col("__s0").alias("s")).alias("raw"),
+        F.struct(mt.alias("t"), ms.alias("s")).alias("mapped"),
+        F.struct(F.col("__std_t").alias("t"), F.col("__std_s").alias("s")).alias("std"),
+        F.col("__matched").alias("matched"), valid.alias("valid"))
+    return x.select(*keep, "pos", o.alias("o"))
+
+
+def _ordered_payload_map(entries: Column, field: str) -> Column:
+    """target -> value from (pos, k, mapped, std) entries; a later mapping wins."""
+    return F.aggregate(F.array_sort(entries), F.create_map().cast(EMPTY_STR_MAP), lambda acc, e: F.map_concat(
+        F.map_filter(acc, lambda k, v: k != e["k"]), F.create_map(e["k"], e[field])))
+
+
+def add_normalize_columns(df: DataFrame, entity_data: str = "entity_data",
+                          mappings: str = "mappings", required: str = "required") -> DataFrame:
     """Add the outcome columns of each staged row against its config group.
 
-    Each intermediate (parsed payload, per-mapping outcomes, payload maps,
-    missing required fields) is its own projection so it is evaluated once
-    per row; Spark keeps expensive expressions that feed several columns in
-    separate projections instead of inlining them."""
-    df = (with_payload_index(df, entity_data)
-            .withColumn("__mappings", F.coalesce(F.col(mappings), F.array().cast(MAPPINGS_TYPE)))
-            .withColumn("__required", F.coalesce(F.col(required), F.array().cast("array<string>"))))
-    df = df.withColumn("__outcomes", mapping_outcomes(F.col("__vals"), F.col("__keys"), F.col("__mappings")))
-    o = F.col("__outcomes")
-    df = df.select("*",
-                   F.try_element_at(F.filter(o, lambda x: x["found"] & (~x["target_ok"] | ~x["valid"])),
-                                    F.lit(1)).alias("__fail"),
-                   _payload_map(o, "std").alias("__std_map"),
-                   _payload_map(o, "mapped").alias("__mapped_map"))
+    Rows are hash-partitioned by staging_id once, before they fan out into
+    (row, mapping) rows; the regroup per row then reuses that partitioning,
+    so the only shuffle moves each staged row once."""
+    keep = [c for c in df.columns if c != mappings]
+    d = (df.withColumn("__n_mappings", F.coalesce(F.size(mappings), F.lit(0)))
+           .withColumnRenamed(mappings, "mappings")
+           .withColumn("__required", F.coalesce(F.col(required), F.array().cast("array<string>")))
+           .repartition("staging_id"))
+    d = with_payload_index(d, entity_data)
+    row_cols = keep + ["__n_mappings", "__required", "__non_object"]
+    x = exploded_outcomes(d, row_cols)
+    o = F.col("o")
+    failing = o["found"] & (~o["target_ok"] | ~o["valid"])
+    usable = o["found"] & o["target_ok"]
+    g = x.groupBy("staging_id").agg(
+        *[F.first(c).alias(c) for c in row_cols if c != "staging_id"],
+        F.min_by(F.when(failing, o), F.when(failing, F.col("pos"))).alias("__fail"),
+        F.collect_list(F.when(usable, F.struct(F.col("pos").alias("pos"), o["target_name"].alias("k"),
+                                               o["mapped"]["t"].alias("m"), o["std"]["t"].alias("s"))))
+         .alias("__ok_list"))
+    g = (g.withColumn("__std_map", _ordered_payload_map(F.col("__ok_list"), "s"))
+          .withColumn("__mapped_map", _ordered_payload_map(F.col("__ok_list"), "m"))
+          .drop("__ok_list"))
     std_map = F.col("__std_map")
-    df = df.withColumn("__missing", F.filter(
+    g = g.withColumn("__missing", F.filter(
         "__required", lambda r: ~F.map_contains_key(std_map, r) | std_map[r].isNull() | (std_map[r] == "")))
     fail = F.col("__fail")
-    error_type = (F.when(F.col("__non_object") & (F.size("__mappings") > 0), F.lit(PAYLOAD_ERROR))
+    error_type = (F.when(F.col("__non_object") & (F.col("__n_mappings") > 0), F.lit(PAYLOAD_ERROR))
                    .when(fail.isNotNull() & ~fail["target_ok"], F.lit(INVALID_CANONICAL_FIELD))
                    .when(fail.isNotNull(), F.lit(STANDARDIZATION_FAILED))
                    .when(F.size("__missing") > 0, F.lit(PAYLOAD_ERROR)))
-    return (df.withColumn("__first_missing", F.try_element_at("__missing", F.lit(1)))
-              .withColumn("__error_type", error_type)
-              .withColumn("__ok", F.col("__error_type").isNull()))
+    return (g.withColumn("__first_missing", F.try_element_at("__missing", F.lit(1)))
+             .withColumn("__error_type", error_type)
+             .withColumn("__ok", F.col("__error_type").isNull()))
 
 
 MAPPINGS_TYPE = (
@@ -400,9 +401,3 @@ def error_rows(ev: DataFrame) -> DataFrame:
                       F.when(~payload_err, fail["raw"]["t"]).alias("source_value"),
                       canonical_field.alias("canonical_field"), F.lit("OPEN").alias("status"),
                       message.alias("error_message")))
-
-
-def outcome_rows(ev: DataFrame) -> DataFrame:
-    """One row per (staged row, mapping outcome)."""
-    return ev.select("staging_id", "tenant_id", "source_system_id", "entity_type", "state",
-                     F.explode("__outcomes").alias("o"))
