@@ -26,6 +26,7 @@ from quarry.functions.payload import is_string, parse_object, variant_text
 from quarry.functions.regex import translate_regex_rule
 from quarry.functions.text import phone_digits, remove_special_chars, title_case, ustrip
 from quarry.functions.validate import value_is_valid
+from quarry.operators.joins import broadcast_if_bounded
 from quarry.operators.runs import entity_type_resolve
 
 NORMALIZED = "NORMALIZED"
@@ -330,16 +331,24 @@ def with_entity_type(staging: DataFrame, runs: DataFrame, sources: DataFrame,
     """Staging rows with entity_type: the run's resolved type (or the row's
     mapped type first when ``prefer_mapped``)."""
     resolved = entity_type_resolve(runs, sources).select("run_id", F.col("entity_type").alias("run_entity_type"))
-    j = staging.join(resolved, "run_id", "left")
+    j = staging.join(broadcast_if_bounded(resolved, runs), "run_id", "left")
     et = F.coalesce("mapped_entity_type", "run_entity_type") if prefer_mapped else F.col("run_entity_type")
     return j.withColumn("entity_type", et).drop("run_entity_type")
 
 
 def attach_config(rows: DataFrame, groups: DataFrame, required: DataFrame | None,
-                  by_entity: bool = True) -> DataFrame:
+                  by_entity: bool = True, mappings: DataFrame | None = None,
+                  canonical: DataFrame | None = None) -> DataFrame:
+    """Join rows to their config group (and required fields).  The config
+    sides hold at most one row per mapping / canonical field, so they are
+    broadcast when those tables are within the broadcast bound."""
     keys = ["tenant_id", "source_system_id"] + (["entity_type"] if by_entity else [])
+    if mappings is not None:
+        groups = broadcast_if_bounded(groups, mappings)
     out = rows.join(groups, keys, "left")
     if required is not None:
+        if canonical is not None:
+            required = broadcast_if_bounded(required, canonical)
         out = out.join(required, ["tenant_id", "entity_type"], "left")
     return out
 
@@ -348,7 +357,8 @@ def evaluated(rows: DataFrame, mappings: DataFrame, trules: DataFrame, srules: D
               canonical: DataFrame) -> DataFrame:
     """Rows (with entity_type) joined to their config and evaluated."""
     groups = config_groups(mappings, trules, srules, canonical, by_entity=True)
-    return add_normalize_columns(attach_config(rows, groups, required_fields(canonical)))
+    return add_normalize_columns(attach_config(rows, groups, required_fields(canonical),
+                                               mappings=mappings, canonical=canonical))
 
 
 def normalize_records(staging: DataFrame, runs: DataFrame, sources: DataFrame, mappings: DataFrame,
