@@ -216,3 +216,19 @@ def clean_audit_row(rows: DataFrame) -> DataFrame:
 
 def audit_feed_dedup(audit: DataFrame) -> DataFrame:
     return clean_audit_row(dedup_audit(audit))
+
+
+def run_state_history(audit: DataFrame) -> DataFrame:
+    """Every run's state timeline: one row per state event with the time the
+    run entered it and the time it left it (the next event), null while it is
+    the current state.  Late and repeated events take their place by
+    performed_at; numbering is slice-parallel so a run with a huge history
+    does not land on one task."""
+    ev = run_state_events(audit)
+    seq = sequence_within_groups(ev, ["run_id"], ["performed_at", "audit_id"])
+    nxt = seq.select("run_id", (F.col("seq") - 1).alias("seq"), F.col("performed_at").alias("left_at"))
+    j = seq.join(nxt, ["run_id", "seq"], "left")
+    return j.select("run_id", F.col("seq").alias("step"), "state", F.col("performed_at").alias("entered_at"),
+                    "left_at",
+                    F.expr("(unix_micros(left_at) - unix_micros(performed_at)) div 1000000").alias("seconds_in_state"),
+                    F.col("left_at").isNull().alias("is_current"), "audit_id")

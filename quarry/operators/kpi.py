@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.payload import flatten_rows, is_string, variant_json
@@ -90,3 +90,35 @@ def payload_key_profile(raw: DataFrame) -> DataFrame:
                      F.count_if(F.col("filled")).alias("filled"),
                      F.count_distinct("json").alias("distinct_values"),
                      F.max("slen").cast("int").alias("max_length")))
+
+
+def payload_drift_by_run(raw: DataFrame, runs: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """Per source, payload path and run: the share of the run's rows with a
+    real value at that path, the same share over the source's earlier runs,
+    and a flag when the two differ by more than ``threshold``.
+
+    Runs are ordered by (created_at, run_id); the baseline is a running sum
+    over a source's runs, a window whose partitions hold one row per run."""
+    leaves = flatten_rows(raw.select("raw_record_id", "source_system_id", "run_id", "raw_data"),
+                          "raw_data", ["raw_record_id", "source_system_id", "run_id"])
+    v = F.col("value")
+    s_text = F.when(is_string(v), F.variant_get(v, "$", "string"))
+    filled = (v.isNotNull() & ~F.is_variant_null(v) &
+              (~is_string(v) | ~F.lower(ustrip(s_text)).isin(list(NULL_LIKE_LOAD))))
+    per_run_rows = raw.groupBy("source_system_id", "run_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_path = (leaves.groupBy("source_system_id", "run_id", "path")
+                      .agg(F.count_if(filled).alias("filled")))
+    paths = per_path.select("source_system_id", "path").distinct()
+    grid = (paths.join(per_run_rows, "source_system_id")
+                 .join(per_path, ["source_system_id", "run_id", "path"], "left")
+                 .withColumn("filled", F.coalesce("filled", F.lit(0)))
+                 .join(runs.select("run_id", F.col("created_at").alias("run_created_at")), "run_id", "left"))
+    w = (Window.partitionBy("source_system_id", "path").orderBy("run_created_at", "run_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    out = (grid.withColumn("prior_filled", F.sum("filled").over(w))
+               .withColumn("prior_rows", F.sum("rows").over(w)))
+    share = F.col("filled") / F.col("rows")
+    baseline = F.when(F.col("prior_rows") > 0, F.col("prior_filled") / F.col("prior_rows"))
+    return out.select("source_system_id", "path", "run_id", "run_created_at", "rows", "filled",
+                      F.round(share, 6).alias("filled_share"), F.round(baseline, 6).alias("baseline_share"),
+                      F.coalesce(F.abs(share - baseline) > threshold, F.lit(False)).alias("drifted"))

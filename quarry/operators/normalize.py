@@ -406,7 +406,7 @@ def error_rows(ev: DataFrame) -> DataFrame:
                 .otherwise(F.format_string("Required canonical field '%s' is missing or empty in final payload.",
                                            F.col("__first_missing"))))
     return (keep_rows(ev, ~F.col("__ok"))
-              .select("staging_id", "tenant_id", "entity_type", et.alias("error_type"),
+              .select("staging_id", "tenant_id", "source_system_id", "entity_type", et.alias("error_type"),
                       F.when(~payload_err, fail["source_field_name"]).alias("source_field"),
                       F.when(~payload_err, fail["raw"]["t"]).alias("source_value"),
                       canonical_field.alias("canonical_field"), F.lit("OPEN").alias("status"),

@@ -164,3 +164,12 @@ def approx_distinct_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.payload_key_profile(Tables(spark, base_dir).raw_records)
+
+
+def run_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.run_state_history(Tables(spark, base_dir).audit_log)
+
+
+def payload_drift_by_run(spark: SparkSession, base_dir: str, threshold: float = 0.2) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return K.payload_drift_by_run(t.raw_records, t.ingestion_runs, threshold)

@@ -136,3 +136,29 @@ def test_file_history_system_actor(spark, base):
         if r.uploaded_by is not None:
             assert r.uploaded_by.strip() != ""
         assert r.is_deleted == (r.deleted_at is not None)
+
+
+def test_run_state_history_matches_events(spark, base):
+    want = {}
+    for run, _ in brute.run_current_state(base).items():
+        want[run] = None
+    rows = RP.run_state_history(spark, base).collect()
+    by_run = {}
+    for r in rows:
+        by_run.setdefault(r.run_id, []).append(r)
+    current = brute.run_current_state(base)
+    assert set(by_run) == set(current)
+    for run, steps in by_run.items():
+        steps.sort(key=lambda r: r.step)
+        assert [s.step for s in steps] == list(range(1, len(steps) + 1))
+        assert len(steps) == current[run][3]
+        assert steps[-1].state == current[run][0] and steps[-1].is_current
+        for a, b in zip(steps, steps[1:]):
+            assert a.left_at == b.entered_at and not a.is_current
+
+
+def test_payload_drift_shares_are_fractions(spark, base):
+    for r in RP.payload_drift_by_run(spark, base).collect():
+        assert 0 <= r.filled <= r.rows
+        if r.baseline_share is None:
+            assert r.drifted is False
