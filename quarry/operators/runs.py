@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.metadata import decode_run_metadata, normalize_entity_type, supported_entities
+from quarry.operators.sequence import sequence_within_groups
 
 LOCKOUT_STREAK = 5
 OPEN_STATES = ("CREATED", "RUNNING")
@@ -57,22 +58,30 @@ def entity_type_resolve(runs: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def failure_lockout(runs: DataFrame, streak: int = LOCKOUT_STREAK) -> DataFrame:
-    """Streaks of >= ``streak`` consecutive FAILED runs per source."""
-    closed = runs.filter(~F.col("state").isin(*OPEN_STATES))
-    w = Window.partitionBy("source_system_id").orderBy("created_at", "run_id")
-    marked = closed.select(
-        "source_system_id", "run_id", "created_at", "state",
-        F.sum(F.when(F.col("state") == "FAILED", 0).otherwise(1)).over(w).alias("island"))
-    failed = marked.filter(F.col("state") == "FAILED")
-    ws = Window.partitionBy("source_system_id", "island").orderBy("created_at", "run_id")
-    ranked = failed.withColumn("pos", F.row_number().over(ws))
-    return (ranked.groupBy("source_system_id", "island")
-            .agg(F.min_by("run_id", F.struct("created_at", "run_id")).alias("first_run_id"),
-                 F.min("created_at").alias("first_failed_at"),
-                 F.max(F.when(F.col("pos") == streak, F.col("created_at"))).alias("locked_at"),
-                 F.count(F.lit(1)).alias("streak_length"))
-            .filter(F.col("streak_length") >= streak)
-            .select("source_system_id", "first_run_id", "first_failed_at", "locked_at", "streak_length"))
+    """Streaks of >= ``streak`` consecutive FAILED runs per source.
+
+    Gaps and islands without a per-source window: a run's position among all
+    closed runs of its source minus its position among the source's failed
+    runs is constant along a streak.  Both positions come from range-sliced
+    sequencing, so a connector that fails all year is spread over many tasks."""
+    closed = runs.filter(~F.col("state").isin(*OPEN_STATES)).select(
+        "source_system_id", "run_id", "created_at", "state")
+    keys, order = ["source_system_id"], ["created_at", "run_id"]
+    all_pos = sequence_within_groups(closed, keys, order).withColumnRenamed("seq", "pos_all")
+    failed = all_pos.filter(F.col("state") == "FAILED")
+    both = sequence_within_groups(failed, keys, order).withColumn("island", F.col("pos_all") - F.col("seq"))
+    streaks = (both.groupBy("source_system_id", "island")
+                   .agg(F.min_by("run_id", F.col("seq")).alias("first_run_id"),
+                        F.min("created_at").alias("first_failed_at"),
+                        F.min("seq").alias("first_seq"),
+                        F.count(F.lit(1)).alias("streak_length"))
+                   .filter(F.col("streak_length") >= streak))
+    nth = both.select("source_system_id", "island", "seq", F.col("created_at").alias("locked_at"))
+    return (streaks.join(nth, (streaks["source_system_id"] == nth["source_system_id"]) &
+                         (streaks["island"] == nth["island"]) &
+                         (nth["seq"] == streaks["first_seq"] + (streak - 1)), "inner")
+                   .select(streaks["source_system_id"], "first_run_id", "first_failed_at", "locked_at",
+                           "streak_length"))
 
 
 def default_run_pick(runs: DataFrame, raw: DataFrame) -> DataFrame:
