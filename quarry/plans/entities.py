@@ -21,8 +21,13 @@ def _versions(t: Tables) -> DataFrame:
     return E.staged_versions(t.staging_entities, t.raw_records, t.ingestion_runs, t.source_systems)
 
 
-def _canonical(t: Tables) -> DataFrame:
-    return E.canonical_versions(_versions(t), t.field_mappings, t.transformation_rules,
+def _canonical(t: Tables, entity_type: str | None = None) -> DataFrame:
+    """Canonical versions, optionally of one entity type only (filtered before
+    the per-row evaluation, which a later filter could not reach)."""
+    versions = _versions(t)
+    if entity_type is not None:
+        versions = versions.filter(F.col("entity_type") == entity_type)
+    return E.canonical_versions(versions, t.field_mappings, t.transformation_rules,
                                 t.standardization_rules, t.canonical_fields)
 
 
@@ -92,12 +97,12 @@ def customer_records(cv: DataFrame) -> DataFrame:
 
 
 def near_duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = customer_records(_canonical(Tables(spark, base_dir)))
+    recs = customer_records(_canonical(Tables(spark, base_dir), "CUSTOMER"))
     return RS.match_clusters(recs)
 
 
 def golden_record_survivorship(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = customer_records(_canonical(Tables(spark, base_dir)))
+    recs = customer_records(_canonical(Tables(spark, base_dir), "CUSTOMER"))
     clusters = RS.match_clusters(recs)
     values = recs.select("entity_id", "loaded_at", F.explode("canonical").alias("attribute_name", "attribute_value"))
     return RS.golden_records(values, clusters)
@@ -106,7 +111,7 @@ def golden_record_survivorship(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record -> matched-party representative -> tenant, expanded to full paths."""
     t = Tables(spark, base_dir)
-    recs = customer_records(_canonical(t))
+    recs = customer_records(_canonical(t, "CUSTOMER"))
     clusters = RS.match_clusters(recs).select("entity_id", "cluster_id")
     tenant_node = F.concat(F.lit("tenant:"), F.col("tenant_id"))
     r = recs.select("entity_id", "tenant_id").join(clusters, "entity_id", "left")
@@ -122,7 +127,7 @@ def relationship_pagerank(spark: SparkSession, base_dir: str, as_of: str | None
     records, each link pointing to the first record holding the shared key and
     valid from the later record's first load."""
     t = Tables(spark, base_dir)
-    recs = customer_records(_canonical(t))
+    recs = customer_records(_canonical(t, "CUSTOMER"))
     keys = RS.blocking_keys(recs, "customer_name", "primary_email", "primary_phone", "gst_number")
     anchors = keys.groupBy("key_kind", "key").agg(F.min("entity_id").alias("dst"))
     since = recs.select("entity_id", "loaded_at")
