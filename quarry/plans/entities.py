@@ -96,13 +96,20 @@ def customer_records(cv: DataFrame) -> DataFrame:
                          c["primary_phone"].alias("primary_phone"), c["gst_number"].alias("gst_number"))
 
 
+def _customer_records_once(t: Tables) -> DataFrame:
+    """Customer records checkpointed once, for jobs that read them more than once."""
+    recs = customer_records(_canonical(t, "CUSTOMER"))
+    G.ensure_checkpoint_dir(recs)
+    return recs.checkpoint()
+
+
 def near_duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     recs = customer_records(_canonical(Tables(spark, base_dir), "CUSTOMER"))
     return RS.match_clusters(recs)
 
 
 def golden_record_survivorship(spark: SparkSession, base_dir: str) -> DataFrame:
-    recs = customer_records(_canonical(Tables(spark, base_dir), "CUSTOMER"))
+    recs = _customer_records_once(Tables(spark, base_dir))
     clusters = RS.match_clusters(recs)
     values = recs.select("entity_id", "loaded_at", F.explode("canonical").alias("attribute_name", "attribute_value"))
     return RS.golden_records(values, clusters)
@@ -111,7 +118,7 @@ def golden_record_survivorship(spark: SparkSession, base_dir: str) -> DataFrame:
 def entity_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record -> matched-party representative -> tenant, expanded to full paths."""
     t = Tables(spark, base_dir)
-    recs = customer_records(_canonical(t, "CUSTOMER"))
+    recs = _customer_records_once(t)
     clusters = RS.match_clusters(recs).select("entity_id", "cluster_id")
     tenant_node = F.concat(F.lit("tenant:"), F.col("tenant_id"))
     r = recs.select("entity_id", "tenant_id").join(clusters, "entity_id", "left")
@@ -127,7 +134,7 @@ def relationship_pagerank(spark: SparkSession, base_dir: str, as_of: str | None
     records, each link pointing to the first record holding the shared key and
     valid from the later record's first load."""
     t = Tables(spark, base_dir)
-    recs = customer_records(_canonical(t, "CUSTOMER"))
+    recs = _customer_records_once(t)
     keys = RS.blocking_keys(recs, "customer_name", "primary_email", "primary_phone", "gst_number")
     anchors = keys.groupBy("key_kind", "key").agg(F.min("entity_id").alias("dst"))
     since = recs.select("entity_id", "loaded_at")
