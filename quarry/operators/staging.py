@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.checksum import row_checksum
+from quarry.functions.checksum import row_checksum, simple_payload, simple_payload_md5
 from quarry.functions.payload import source_record_id
 from quarry.operators.lineage import all_missing
 
@@ -84,6 +84,16 @@ def snapshot_diff(raw: DataFrame, run_a: str, run_b: str) -> DataFrame:
 
 
 def checksum_audit(raw: DataFrame) -> DataFrame:
-    """Raw rows whose stored checksum differs from the recomputed canonical MD5."""
-    c = raw.select("raw_record_id", "checksum_md5", row_checksum(F.col("raw_data")).alias("computed_md5"))
+    """Raw rows whose stored checksum differs from the recomputed canonical MD5.
+
+    Flat payloads of printable-ASCII strings and nulls (most rows) are hashed
+    on the JVM; only the rest go through the Python JSON writer.  The two
+    branches are separate scans so the Python helper sees only its rows."""
+    rows = raw.select("raw_record_id", "checksum_md5", "raw_data",
+                      simple_payload(F.col("raw_data")).alias("__simple"))
+    fast = rows.filter(F.col("__simple")).select(
+        "raw_record_id", "checksum_md5", simple_payload_md5(F.col("raw_data")).alias("computed_md5"))
+    slow = rows.filter(~F.col("__simple")).select(
+        "raw_record_id", "checksum_md5", row_checksum(F.col("raw_data")).alias("computed_md5"))
+    c = fast.unionByName(slow)
     return c.filter(F.col("computed_md5").isNull() | (F.col("computed_md5") != F.col("checksum_md5")))

@@ -162,3 +162,38 @@ def test_payload_drift_shares_are_fractions(spark, base):
         assert 0 <= r.filled <= r.rows
         if r.baseline_share is None:
             assert r.drifted is False
+
+
+def test_jvm_checksum_matches_python_writer(spark, base):
+    from pyspark.sql import functions as F
+    from quarry.functions.checksum import simple_payload, simple_payload_md5
+    from quarry.sources.tables import Tables
+
+    raw = Tables(spark, base).raw_records
+    rows = (raw.filter(simple_payload(F.col("raw_data")))
+               .select("raw_data", simple_payload_md5(F.col("raw_data")).alias("m")).collect())
+    assert rows, "expected flat payloads in the tables"
+    for r in rows:
+        assert r.m == brute.canonical_md5(json.loads(r.raw_data))
+
+
+def test_jvm_checksum_on_made_up_edge_cases(spark):
+    from pyspark.sql import functions as F
+    from quarry.functions.checksum import simple_payload, simple_payload_md5
+
+    # Made-up payloads: quotes, backslashes, empty keys, nulls, and ones the JVM path must refuse.
+    docs = ['{"b": "x\\\\"y", "a": null, "": "q\\\\\\\\z"}', '{"z": "1", "y": ""}', '{}',
+            '{"a": 1}', '{"a": "é"}', '{"a": {"b": "c"}}', '{"a": "tab\\\\tx"}', '[1]', 'bad']
+    df = spark.createDataFrame([(d,) for d in docs], "d string")
+    got = df.select("d", simple_payload(F.col("d")).alias("s"), simple_payload_md5(F.col("d")).alias("m")).collect()
+    for r in got:
+        try:
+            obj = json.loads(r.d)
+        except ValueError:
+            obj = None
+        flat = isinstance(obj, dict) and all(
+            v is None or (isinstance(v, str) and all(" " <= ch <= "~" for ch in v)) for v in obj.values()) and all(
+            all(" " <= ch <= "~" for ch in k) for k in obj)
+        assert r.s == flat, r.d
+        if flat:
+            assert r.m == brute.canonical_md5(obj), r.d
