@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.language_id import identify
 from quarry.llm.line_dedup import deduplicate_lines
 from quarry.llm.packing import pack_pieces, token_pieces
@@ -53,3 +54,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base and learned quality rules applied to every document."""
     return quality_verdicts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.85 or more of their four-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"), shingle_words=4, percent=85)
