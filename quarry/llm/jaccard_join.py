@@ -4,9 +4,10 @@ Small and large sets are treated apart.  Two similar small sets share a subset
 of a size that follows from their own sizes, so all subsets of that size are
 keys.  For large sets there would be too many; their elements are dealt to as
 many hash ranges as two similar sets can have differences, plus some, so at
-least one range holds the same elements in both and is a key.  Sets with a key
-in common form families.  Inverted lists are then scanned within each family,
-and every pair that may be similar is compared until its sets are connected.
+least one range holds the same elements in both and is a key.  Pairs with a key
+in common whose parity bits allow enough common elements form families.
+Inverted lists are then scanned within each family, and every pair that may be
+similar is compared until its sets are connected.
 
 Copies of a set are one node throughout.
 """
@@ -29,6 +30,7 @@ from quarry.llm.text_arrays import LOWER, chunks, map_texts, mix, owners, range_
 RECORD = np.dtype([("key", np.uint64), ("node", np.int64)])
 SPARE_RANGES = 1
 BLOCK_ELEMENTS = 2_000_000
+_KEYED = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("bits", pa.binary())])
 
 
 def overlap(total, percent: int):
@@ -133,15 +135,58 @@ def range_keys(elements, bounds, nodes, use, level, ranges) -> np.ndarray:
     return np.concatenate(out)
 
 
-def star_edges(found: np.ndarray):
-    """Edges from every node of a key to the key's first node."""
+def shared_keys(found: np.ndarray):
+    """Rows (key, node) of the keys that more than one node has."""
     found = np.unique(found)
-    new = np.append(True, found["key"][1:] != found["key"][:-1])[:len(found)]
-    first = found["node"][np.flatnonzero(new)][np.cumsum(new) - 1]
-    edges = np.unique(np.stack([found["node"][~new], first[~new]], axis=1), axis=0)
-    for start in range(0, len(edges), 100_000):
-        part = edges[start:start + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part[:, 0]), pa.array(part[:, 1])], names=["a", "b"])
+    same = found["key"][1:] == found["key"][:-1]
+    found = found[np.append(False, same) | np.append(same, False)]
+    for start in range(0, len(found), 100_000):
+        part = found[start:start + 100_000]
+        yield pa.RecordBatch.from_arrays([signed(np.ascontiguousarray(part["key"])), pa.array(part["node"])], names=["key", "node"])
+
+
+def parity_bits(elements: np.ndarray, bounds: np.ndarray, percent: int) -> list[bytes]:
+    """For each set, the parity of its number of elements in each of some hash slots.
+
+    Two sets differ in at least as many elements as bits.  There are four times as many slots as similar sets of
+    this size can have differences, rounded up to a power of two."""
+    out = []
+    slots = 8 * np.diff(bounds) * (100 - percent) // (100 + percent)
+    for a, b, least in zip(bounds[:-1].tolist(), bounds[1:].tolist(), slots.tolist()):
+        width = max(64, 1 << least.bit_length())
+        odd = np.bincount((elements[a:b] & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).tobytes())
+    return out
+
+
+def folded(bits: np.ndarray, length: int) -> np.ndarray:
+    """Parity bits for a smaller number of slots."""
+    while len(bits) > length:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+def possible_edges(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, bits: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Edges that connect all nodes with a common key whose parity bits don't rule out similarity."""
+    names, at, which = np.unique(nodes, return_index=True, return_inverse=True)
+    component = np.arange(len(names))
+    order = np.argsort(keys, kind="stable")
+    borders = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+    for members in np.split(which[order], borders[1:]):
+        members = np.unique(members)
+        if (component[members] == component[members[0]]).all():
+            continue
+        length = min(len(bits[at[m]]) for m in members)
+        table = np.stack([folded(bits[at[m]], length) for m in members]).view(np.uint64)
+        size = sizes[at[members]]
+        for i in range(1, len(members)):
+            open_ = np.flatnonzero(component[members[:i]] != component[members[i]])
+            total = size[open_] + size[i]
+            differ = np.bitwise_count(table[open_] ^ table[i]).sum(axis=1, dtype=np.int64)
+            for j in open_[(differ <= total - 2 * overlap(total, percent)) & (100 * np.minimum(size[open_], size[i]) >= percent * np.maximum(size[open_], size[i]))]:
+                if component[members[j]] != component[members[i]]:
+                    component[component == component[members[j]]] = component[members[i]]
+    return component_edges(names, component)
 
 
 def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -193,6 +238,10 @@ def component_edges(nodes: np.ndarray, component: np.ndarray) -> list[tuple[int,
     return [(int(a), int(b)) for a, b in zip(nodes, nodes[first[group]]) if a != b]
 
 
+def edge_table(edges: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([e[0] for e in edges], pa.int64()), "b": pa.array([e[1] for e in edges], pa.int64())})
+
+
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Every document with n_shingles and component_id, the smallest doc_id it is linked to over any number of links.
 
@@ -206,17 +255,28 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     def describe(batch, data, offsets):
         elements, bounds = shingle_sets(data, offsets, shingle_words)
         sizes = np.diff(bounds)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(set_nodes(elements, bounds), mask=sizes == 0)],
-                                          names=["doc_id", "n_shingles", "node"])
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes), pa.array(set_nodes(elements, bounds), mask=sizes == 0),
+             pa.array(parity_bits(elements, bounds, percent), pa.binary())], names=["doc_id", "n_shingles", "node", "bits"])
 
     def keys(batch, data, offsets):
         elements, bounds = shingle_sets(data, offsets, shingle_words)
         return packed_rows(set_keys(elements, bounds, set_nodes(elements, bounds), percent), buckets)
 
-    described = checkpointed(map_texts(texts, describe, "doc_id long, n_shingles long, node long"))
-    candidates = reduce_packed(map_texts(texts, keys, "bucket int, records binary"), RECORD, star_edges, "a long, b long")
+    def connect(batches):
+        table = pa.Table.from_batches(batches, _KEYED)
+        if table.num_rows:
+            bits = [np.frombuffer(b.as_buffer(), np.uint8) for b in table.column("bits")]
+            yield from edge_table(possible_edges(table.column("key").to_numpy(), table.column("node").to_numpy(), table.column("n").to_numpy(),
+                                                 bits, percent)).to_batches()
+
+    described = checkpointed(map_texts(texts, describe, "doc_id long, n_shingles long, node long, bits binary"))
+    nodes = (described.filter("node is not null").groupBy("node")
+                      .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.max("bits").alias("bits")))
+    shared = reduce_packed(map_texts(texts, keys, "bucket int, records binary"), RECORD, shared_keys, "key long, node long")
+    candidates = (shared.join(nodes, "node").select("key", "node", "n", "bits").repartition(buckets, "key")
+                        .mapInArrow(connect, "a long, b long"))
     families = connected_components(candidates)
-    nodes = described.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"))
     members = nodes.join(families, "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     members = (members.join(blocks, "component")
@@ -241,8 +301,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         names = table.column("node").to_numpy()
         names, at = np.unique(names, return_index=True)
         parts = [np.frombuffer(table.column("elements")[int(i)].as_buffer(), np.uint64) for i in at]
-        edges = component_edges(names, similar_sets(parts, percent)) if len(parts) > 1 else []
-        return pa.table({"a": pa.array([e[0] for e in edges], pa.int64()), "b": pa.array([e[1] for e in edges], pa.int64())})
+        return edge_table(component_edges(names, similar_sets(parts, percent)) if len(parts) > 1 else [])
     links = paired.groupBy("component", "one", "two").applyInArrow(compare, "a long, b long")
     linked = connected_components(links).withColumnRenamed("component", "group")
     named = nodes.join(linked, "node", "left").withColumn("group", F.coalesce("group", "node"))

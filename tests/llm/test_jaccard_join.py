@@ -89,3 +89,12 @@ def test_components_of_long_chains(spark):
     edges = [(a, b) for a, b in zip(order, order[1:])] + [(1000, 1001), (1001, 1000), (1002, 1001), (5000, 5000)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(200)} | {1000: 1000, 1001: 1000, 1002: 1000}
+
+
+def test_parity_bits_never_exceed_the_difference():
+    sets = [np.array(sorted(s), np.uint64) for s in varied_sets(11, 200)]
+    bits = [np.frombuffer(b, np.uint8) for b in J.parity_bits(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])), 85)]
+    for a, b in combinations(range(len(sets)), 2):
+        length = min(len(bits[a]), len(bits[b]))
+        differ = int(np.bitwise_count(J.folded(bits[a], length) ^ J.folded(bits[b], length)).sum())
+        assert differ <= len(set(sets[a].tolist()) ^ set(sets[b].tolist()))
