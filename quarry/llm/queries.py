@@ -11,6 +11,7 @@ from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.language_id import identify
 from quarry.llm.line_dedup import deduplicate_lines
 from quarry.llm.packing import pack_pieces, token_pieces
+from quarry.llm.pivot_search import largest_products
 from quarry.llm.quality_rules import quality_verdicts
 from quarry.llm.source_mixing import mixing_plan
 from quarry.sources.tables import read_table
@@ -59,3 +60,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 or more of their four-word shingles."""
     return similar_documents(read_table(spark, folder, "documents"), shingle_words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner products for every twentieth vector."""
+    return largest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
