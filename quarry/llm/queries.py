@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.context_mixing import log_probabilities
 from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.language_id import identify
 from quarry.llm.line_dedup import deduplicate_lines
 from quarry.llm.packing import pack_pieces, token_pieces
 from quarry.llm.pivot_search import largest_products
 from quarry.llm.quality_rules import quality_verdicts
+from quarry.llm.repeat_removal import without_repeats
 from quarry.llm.source_mixing import mixing_plan
+from quarry.llm.token_baseline import unigram_scores
 from quarry.sources.tables import read_table
 
 
@@ -65,3 +68,20 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the largest inner products for every twentieth vector."""
     return largest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under the mixing model and under unigram counts, learned from six sevenths."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    key, learn_from = F.xxhash64("doc_id", "text"), id_remainder(7) != 2
+    base = unigram_scores(docs, key, learn_from)
+    scored = log_probabilities(docs.withColumn("text_key", key), learn_from).select("row.doc_id", "row.text_key", "score", "n_bytes", "bits_per_byte")
+    return (scored.join(base, "text_key")
+                  .select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+                          "n_bytes", "bits_per_byte"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    out = without_repeats(read_table(spark, folder, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -82,8 +82,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def chunks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of whole rows with at most CHUNK_BYTES of text (or one row), with their bytes and offsets."""
+def chunks(batches: Iterable[pa.RecordBatch], text: str = "text", max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of whole rows with at most ``max_bytes`` of text (or one row), with their bytes and offsets."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -92,7 +92,7 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tu
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0
-            end = int(np.searchsorted(sizes, before + CHUNK_BYTES, side="right"))
+            end = int(np.searchsorted(sizes, before + max_bytes, side="right"))
             end = min(max(end, start + 1), start + CHUNK_ROWS)
             part = batch.slice(start, end - start)
             yield part, *text_bytes(part.column(part.schema.get_field_index(text)))
