@@ -8,6 +8,9 @@ column by column from their ends, every piece adds one symbol, and the
 Burrows-Wheeler transform of all suffixes so far gives the order of the longer
 ones.  Neighbours in the final order that share their first 200 bytes are
 repeats.
+
+A string holds its smallest gram and at least SIDE more bytes on one side of it.
+So only pieces that share these bytes with another one are compared.
 """
 
 from __future__ import annotations
@@ -25,11 +28,14 @@ LENGTH = 200
 GRAM = 40
 REACH = LENGTH - GRAM + 1  # grams in a string
 PIECE = REACH + LENGTH - 1
-BATCH_PIECES = 4096
+SIDE = (LENGTH - GRAM) // 2
+BATCH_PIECES = 1024
 
-FOUND = np.dtype([("key", np.uint64), ("piece", np.uint64), ("text", np.int64), ("start", np.int64), ("n", np.int16)])
+FOUND = np.dtype([("key", np.uint64), ("piece", np.uint64), ("text", np.int64), ("start", np.int64), ("n", np.int16),
+                  ("before", np.uint32), ("after", np.uint32)])
 SPAN = np.dtype([("key", np.uint64), ("group", np.uint64), ("start", np.int64), ("n", np.int16), ("whole", bool), ("compare", bool)])
 BYTES = np.dtype([("key", np.uint64), ("text", np.int64), ("start", np.int64), ("n", np.int16), ("whole", bool), ("data", np.uint8, PIECE)])
+ANY = np.uint32(1)
 PACKED = "bucket int, records binary"
 
 
@@ -52,13 +58,13 @@ def window_minimum(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring 200-byte strings with the same group: group, hash, text number, start in the text, number of strings."""
-    none = np.zeros(0, np.int64)
+    """Runs of neighbouring 200-byte strings with the same group: group, hash, text number, start in the text, number of strings, and hashes of the bytes on both sides of the smallest gram."""
     if len(data) < LENGTH:
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64, np.uint32, np.uint32))
     hasher = range_hasher(data)
     at = np.arange(len(data) - GRAM + 1)
-    group = window_minimum(hasher(at, at + GRAM), REACH)
+    grams = hasher(at, at + GRAM)
+    group = window_minimum(grams, REACH)
     text = np.searchsorted(offsets, at[:len(group)], side="right") - 1
     inside = at[:len(group)] + LENGTH <= offsets[text + 1]
     new = np.append(True, (group[1:] != group[:-1]) | (text[1:] != text[:-1]))
@@ -67,7 +73,32 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     ends = np.append(starts[1:], len(group))
     last = offsets[text[starts] + 1] - LENGTH + 1
     n = np.minimum(ends, last) - starts
-    return mix(group[starts]), hasher(starts, starts + n + LENGTH - 1), text[starts], starts - offsets[text[starts]], n
+    before, after = sides(hasher, grams, group[starts], starts, n)
+    return mix(group[starts]), hasher(starts, starts + n + LENGTH - 1), text[starts], starts - offsets[text[starts]], n, before, after
+
+
+def sides(hasher, grams: np.ndarray, smallest: np.ndarray, starts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the SIDE bytes before and after each piece's smallest gram; 0: not in the piece, ANY: the gram repeats in the piece."""
+    place, often = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    for i in range(0, len(starts), 2048):
+        part = slice(i, i + 2048)
+        steps = np.arange(2 * REACH)
+        there = grams[np.minimum(starts[part, None] + steps, len(grams) - 1)] == smallest[part, None]
+        there &= steps < n[part, None] + REACH - 1
+        place[part], often[part] = starts[part] + there.argmax(axis=1), there.sum(axis=1)
+    ends = starts + n + LENGTH - 1
+    low = np.maximum(place - SIDE, starts)
+    high = np.minimum(place + GRAM + SIDE, ends)
+    before = np.where(place - SIDE >= starts, hasher(low, place).astype(np.uint32) | np.uint32(2), 0)
+    after = np.where(place + GRAM + SIDE <= ends, hasher(np.minimum(place + GRAM, high), high).astype(np.uint32) | np.uint32(2), 0)
+    return np.where(often > 1, ANY, before), np.where(often > 1, ANY, after)
+
+
+def shared(key: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Which rows have a side that another row of the same key has."""
+    names = mix(key + side.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    _, at, often = np.unique(names, return_inverse=True, return_counts=True)
+    return (side > 0) & (often[at] > 1)
 
 
 def sort_found(found: np.ndarray, buckets: int):
@@ -77,7 +108,12 @@ def sort_found(found: np.ndarray, buckets: int):
     new_piece = new_key | np.append(True, found["piece"][1:] != found["piece"][:-1])
     piece, key = np.cumsum(new_piece) - 1, np.cumsum(new_key) - 1
     whole = np.bincount(piece)[piece] > 1
-    compare = new_piece & (np.bincount(key, new_piece)[key] > 1)
+    distinct = np.flatnonzero(new_piece)
+    ties = np.bincount(key[distinct], found["before"][distinct] == ANY, key[-1] + 1)[key[distinct]] > 0
+    several = np.bincount(key[distinct])[key[distinct]] > 1
+    near = shared(found["key"][distinct], found["before"][distinct]) | shared(found["key"][distinct], found["after"][distinct])
+    compare = np.zeros(len(found), bool)
+    compare[distinct] = several & (ties | near)
     use = whole | compare
     out = filled(SPAN, found["text"][use].view(np.uint64), found["key"][use], found["start"][use], found["n"][use], whole[use], compare[use])
     rows = packed_rows(out, buckets)
@@ -99,17 +135,19 @@ def suffix_order(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     symbols holds one piece per row, ending at the right edge.  Each round adds one column.  A longer suffix is a
     symbol before a shorter one, so the transform (the symbol before each suffix), sorted stably, is the new order."""
     width = symbols.shape[1]
-    piece, size = np.zeros(0, np.int32), np.zeros(0, np.int16)
-    everything = np.arange(len(symbols), dtype=np.int32)
-    for _ in range(width):
-        piece, size = np.append(everything, piece), np.append(np.zeros(len(everything), np.int16), size)
-        more = size < lengths[piece]
-        piece, size = piece[more], size[more]
-        transform = symbols[piece, width - 1 - size]
-        order = np.argsort(transform, kind="stable")
-        piece, size = piece[order], size[order] + np.int16(1)
-    long_enough = size >= LENGTH
-    return piece[long_enough], lengths[piece[long_enough]] - size[long_enough]
+    before = np.arange(1, len(symbols) + 1, dtype=np.int32) * np.int32(width) - np.int32(1)
+    begins = before + np.int32(1) - lengths.astype(np.int32)
+    text, inside = symbols.ravel(), (np.arange(width) >= width - lengths[:, None]).ravel()
+    at = before[:0]  # place of the symbol before each suffix, in order of the suffixes
+    for done in range(width):
+        at = np.append(before, at)
+        if done >= LENGTH:  # no piece is shorter; a whole piece has no symbol before it
+            at = at[inside[at] & (at >= 0)]
+        at = at[np.argsort(text[at], kind="stable")] - np.int32(1)
+    start = at + np.int32(1)
+    piece = start // np.int32(width)
+    long_enough = (piece + 1) * width - start >= LENGTH
+    return piece[long_enough], (start - begins[piece])[long_enough]
 
 
 def repeated_strings(batch: np.ndarray) -> np.ndarray:
@@ -155,8 +193,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_key"), "text")
 
     def find(batch, data, offsets):
-        group, piece, text, start, n = pieces(data, offsets)
-        return packed_rows(filled(FOUND, group, piece, batch.column(0).to_numpy()[text], start, n), buckets)
+        group, piece, text, *rest = pieces(data, offsets)
+        return packed_rows(filled(FOUND, group, piece, batch.column(0).to_numpy()[text], *rest), buckets)
     found = map_texts(texts.select("text_key", "text"), find, PACKED)
     spans = checkpointed(reduce_packed(found, FOUND, lambda r: sort_found(r, buckets), PACKED))
 
