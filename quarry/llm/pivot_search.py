@@ -134,6 +134,9 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: f
     floors = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
     ready = (asked.join(floors, asked["vec_id"] == floors["query_id"], "left")
                   .groupBy(F.col("pivot").alias("home"), part.alias("part")).agg(F.collect_list(F.struct("vec_id", "v", "floor")).alias("queries")))
-    found = groups.crossJoin(ready).select("pivot", "vectors", "queries").mapInArrow(search, schema)
+    places = checkpointed(groups.select(F.col("pivot").alias("at_pivot"), F.col("slice").alias("at_slice")))
+    sent = ready.select("queries").crossJoin(places)  # one small row per query block and group
+    met = groups.join(sent, (F.col("pivot") == F.col("at_pivot")) & (F.col("slice") == F.col("at_slice")))
+    found = met.select("pivot", "vectors", "queries").mapInArrow(search, schema)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
