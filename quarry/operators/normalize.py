@@ -397,13 +397,13 @@ def error_rows(ev: DataFrame) -> DataFrame:
                         .when(et == STANDARDIZATION_FAILED, fail["target_name"])
                         .otherwise(F.col("__first_missing")))
     message = (F.when(et == INVALID_CANONICAL_FIELD,
-                      F.format_string("Referenced canonical field ID '%s' does not exist.",
+                      F.format_string("The mapping points to canonical field %s, which is not defined.",
                                       fail["canonical_field_id"]))
                 .when(et == STANDARDIZATION_FAILED,
-                      F.format_string("Validation failed for canonical field '%s' with value '%s' against validator type '%s'.",
+                      F.format_string("%s cannot hold '%s': it has no valid %s format.",
                                       fail["target_name"], fail["std"]["t"], fail["validation_type"]))
                 .when(F.col("__non_object"), F.lit("Payload is not a JSON object."))
-                .otherwise(F.format_string("Required canonical field '%s' is missing or empty in final payload.",
+                .otherwise(F.format_string("No value for the required field %s.",
                                            F.col("__first_missing"))))
     return (keep_rows(ev, ~F.col("__ok"))
               .select("staging_id", "tenant_id", "source_system_id", "entity_type", et.alias("error_type"),

@@ -2,26 +2,28 @@
 
 A window partitioned by the group key sends a whole group to one task; a
 group holding a third of the rows (one walk-in customer, one busy audited
-entity) would then run alone.  Here rows are range-partitioned on
-(group, order) so a hot group is cut into consecutive slices over many tasks;
-each slice is numbered locally, and a small per-slice summary (row count and
-last row) supplies the offsets and the previous row across slice borders.
+entity) would then run alone.  Here a group is cut by the day of its rows.
+Each day is numbered apart, and a small summary per day (row count and last
+row) supplies the offsets and the previous row across days.  The day is a
+value of the row itself, so the cut is the same whenever it is computed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 
 def sequence_within_groups(df: DataFrame, keys: list[str], order: list[str],
                            carry: list[str] | None = None) -> DataFrame:
     """Add ``seq`` (1-based position in the group by ``order``) and, for every
     column in ``carry``, ``prev_<col>`` (its value on the previous row of the
-    group, null on the first).  ``order`` must make the order total."""
+    group, null on the first).  ``order`` must make the order total; groups are
+    cut by day if its first column is a date or a timestamp."""
     carry = carry or []
-    sort_cols = [F.col(c) for c in keys + order]
-    d = df.repartitionByRange(*sort_cols).withColumn("__slice", F.spark_partition_id())
+    timed = isinstance(df.schema[order[0]].dataType, (DateType, TimestampType, TimestampNTZType))
+    d = df.withColumn("__slice", F.to_date(order[0]) if timed else F.lit(None).cast("date"))
     w = Window.partitionBy("__slice", *keys).orderBy(*order)
     d = d.withColumn("__local", F.row_number().over(w))
     for c in carry:

@@ -2,6 +2,7 @@
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
@@ -26,6 +27,17 @@ def test_sequence_within_hot_group(spark):
             assert got[i] == (pos + 1, lst[pos - 1][2] if pos else None, len(lst))
 
 
+def test_sequence_keeps_every_row_of_a_long_hot_group(spark):
+    # Times over 400 days, a hot group with a third of the rows, and a column that takes no part.
+    rows = spark.range(2_000_000).select(
+        "id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000).alias("k"), F.md5(F.col("id").cast("string")).alias("other"),
+        F.timestamp_seconds(1_750_000_000 + F.pmod(F.hash("id"), F.lit(400 * 86_400))).alias("t"))
+    plain = rows.withColumn("want", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
+    got = sequence_within_groups(plain, ["k"], ["t", "id"])
+    n, right = got.agg(F.count("*"), F.count_if(F.col("seq") == F.col("want"))).first()
+    assert (n, right) == (2_000_000, 2_000_000)
+
+
 def test_connected_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("g", "c"), ("h", "i"), ("i", "j"), ("j", "h")]
     got = {r.node_id: r.label for r in G.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}

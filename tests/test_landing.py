@@ -5,6 +5,7 @@ import json
 import pytest
 
 from quarry.plans import pipeline as PP
+from quarry.functions import files
 from tests import brute
 
 
@@ -73,3 +74,10 @@ def test_session_rollup_matches_landing(spark, base):
     for r in PP.session_load_rollup(spark, base).collect():
         assert r.record_count == per_run.get(r.run_id, 0)
         assert r.fails == (r.files_parsed == 0)
+
+
+def test_long_fields_and_lone_surrogates():
+    # Made-up file texts.
+    assert files.csv_record_count("a,b\n" + "x" * 200_000 + ",1\n") == 1
+    assert len(files.parse_rows("f.csv", "a,b\n" + "x" * 200_000 + ",1\n")[0]["a"]) == 200_000
+    assert files.row_facts(files.parse_rows("f.json", '[{"a": "\\ud800"}]')[0])[0] == '{"a": "\\ud800"}'
