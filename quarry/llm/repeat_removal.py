@@ -132,22 +132,20 @@ def by_text(found: np.ndarray):
 def suffix_order(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Piece and start of every suffix of at least LENGTH bytes, in sorted order.
 
-    symbols holds one piece per row, ending at the right edge.  Each round adds one column.  A longer suffix is a
-    symbol before a shorter one, so the transform (the symbol before each suffix), sorted stably, is the new order."""
+    symbols holds one piece per row, ending at the right edge.  Each round adds one symbol to every suffix.  A longer
+    suffix is a symbol before a shorter one, so the transform (the symbol before each suffix), sorted stably, is the
+    new order.  A piece adds a new suffix only while that one can still reach LENGTH bytes and fits into the piece."""
     width = symbols.shape[1]
+    text = symbols.ravel()
     before = np.arange(1, len(symbols) + 1, dtype=np.int32) * np.int32(width) - np.int32(1)
-    begins = before + np.int32(1) - lengths.astype(np.int32)
-    text, inside = symbols.ravel(), (np.arange(width) >= width - lengths[:, None]).ravel()
     at = before[:0]  # place of the symbol before each suffix, in order of the suffixes
-    for done in range(width):
-        at = np.append(before, at)
-        if done >= LENGTH:  # no piece is shorter; a whole piece has no symbol before it
-            at = at[inside[at] & (at >= 0)]
+    for left in range(width, 0, -1):
+        if left >= LENGTH:
+            at = np.append(before[lengths >= left], at)
         at = at[np.argsort(text[at], kind="stable")] - np.int32(1)
     start = at + np.int32(1)
     piece = start // np.int32(width)
-    long_enough = (piece + 1) * width - start >= LENGTH
-    return piece[long_enough], (start - begins[piece])[long_enough]
+    return piece, start - (before[piece] + 1 - lengths[piece])
 
 
 def repeated_strings(batch: np.ndarray) -> np.ndarray:
