@@ -23,7 +23,8 @@ from quarry.llm.storage import checkpointed
 from quarry.llm.text_arrays import chunks, flat_ranges, range_hasher, words
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+CHUNK_BYTES = 1 << 20
 
 
 class WordTokenizer:
@@ -72,7 +73,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 4096, e
 
     def cut(batches):
         tokenizer = WordTokenizer(tokenizer_file)
-        for batch, data, offsets in chunks(batches):
+        for batch, data, offsets in chunks(batches, max_bytes=CHUNK_BYTES):
             ids, bounds = tokenizer(data, offsets)
             rows: list[tuple] = []
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
