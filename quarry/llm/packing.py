@@ -23,7 +23,8 @@ from quarry.llm.storage import checkpointed
 from quarry.llm.text_arrays import chunks, flat_ranges, range_hasher, words
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000  # about 35 bytes each
+ENCODED_AT_ONCE = 10_000
 CHUNK_BYTES = 1 << 20
 
 
@@ -40,27 +41,41 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
+
+    def learn(self, texts: list[str], hashes: np.ndarray, at: np.ndarray) -> None:
+        """Keep the ids of new words; ``at``: where their hashes belong among the sorted known ones."""
+        ids, sizes = array("I"), array("i")
+        for i in range(0, len(texts), ENCODED_AT_ONCE):
+            for encoded in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False):
+                own = encoded.ids
+                ids.extend(own)
+                sizes.append(len(own))
+        new = np.array(sizes, np.int32)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(new, dtype=np.int64) - new)
+        self.sizes = np.insert(self.sizes, at, new)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.append(self.ids, np.array(ids, np.uint32))
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the n+1 offsets of the texts in it."""
         starts, ends, first = words(data, offsets)
         hashes, at, which = np.unique(range_hasher(data)(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
+        if len(self.hashes) > CACHED_WORDS:
             self.forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        raw = data.tobytes()
-        texts = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
-        for i, encoded in zip(new, self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            self.known[keys[i]] = len(self.ends) - 1
-            self.ids.extend(encoded.ids)
-            self.ends.append(len(self.ids))
-        word = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))[which]
-        table, bounds = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
-        lengths = bounds[word + 1] - bounds[word]
-        return table[flat_ranges(bounds[word], lengths)], np.append(0, np.cumsum(lengths))[first]
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.hashes)
+        new[inside] = self.hashes[place[inside]] != hashes[inside]
+        if new.any():
+            raw = data.tobytes()
+            texts = [raw[s:e].decode("utf-8", "replace") for s, e in zip(starts[at[new]].tolist(), ends[at[new]].tolist())]
+            self.learn(texts, hashes[new], place[new])
+            place = np.searchsorted(self.hashes, hashes)
+        word = place[which]
+        lengths = self.sizes[word].astype(np.int64)
+        return self.ids[flat_ranges(self.starts[word], lengths)], np.append(0, np.cumsum(lengths))[first]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 4096, end_id: int = 1,
