@@ -45,9 +45,9 @@ def staging_quality_summary(raw: DataFrame, runs: DataFrame, staging: DataFrame)
 
 
 def run_delete_plan(runs: DataFrame, files: DataFrame, raw: DataFrame, staging: DataFrame,
-                    run_ids: list[str]) -> DataFrame:
-    """Per listed existing run: whether it is deleted and how many rows go."""
-    listed = runs.filter(F.col("run_id").isin(list(run_ids))).select("run_id", "state")
+                    run_ids: DataFrame) -> DataFrame:
+    """Per existing run of ``run_ids``: whether it is deleted and how many rows go."""
+    listed = runs.join(run_ids, "run_id", "left_semi").select("run_id", "state")
 
     def counted(df: DataFrame, name: str) -> DataFrame:
         return (df.join(listed.select("run_id"), "run_id", "left_semi")

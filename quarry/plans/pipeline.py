@@ -53,16 +53,14 @@ def staging_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.staging_quality_summary(t.raw_records, t.ingestion_runs, t.staging_entities)
 
 
-def finished_run_ids(spark: SparkSession, base_dir: str) -> list[str]:
-    """Ids of runs in a terminal state plus running ones (which the delete refuses)."""
-    runs = Tables(spark, base_dir).ingestion_runs
-    rows = runs.filter(F.col("state").isin("COMPLETED", "FAILED", "RUNNING")).select("run_id").collect()
-    return sorted(r.run_id for r in rows)
-
-
 def run_delete_cascade(spark: SparkSession, base_dir: str, run_ids: list[str] | None = None) -> DataFrame:
+    """What deleting the given runs removes; by default every run in a terminal
+    state, plus running ones (which the delete refuses)."""
     t = Tables(spark, base_dir)
-    ids = run_ids if run_ids is not None else finished_run_ids(spark, base_dir)
+    if run_ids is None:
+        ids = t.ingestion_runs.filter(F.col("state").isin("COMPLETED", "FAILED", "RUNNING")).select("run_id")
+    else:
+        ids = spark.createDataFrame([(r,) for r in run_ids], "run_id string")
     return S.run_delete_plan(t.ingestion_runs, t.file_uploads, t.raw_records, t.staging_entities, ids)
 
 

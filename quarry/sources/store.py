@@ -1,19 +1,12 @@
-"""A folder of writable pipeline tables with idempotent appends and versioned rewrites.
+"""A folder of writable pipeline tables with idempotent appends.
 
 Appends are keyed: rows whose key already exists are skipped, so a rerun of
-a job (or a retried task) never adds a row twice.  Rewrites (delete cascade,
-state updates) write a new version folder and never overwrite the version
-being read, so a failed rewrite leaves the previous version intact.
+a job (or a retried task) never adds a row twice.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
-
-_VERSION = re.compile(r"^v=(\d+)$")
 
 
 class TableStore:
@@ -21,32 +14,15 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _table_dir(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _versions(self, name: str) -> list[int]:
-        """Version numbers present, listed through Hadoop's file system API so
-        the store works on any storage Spark can write to."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._table_dir(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(path)]
-        return sorted(int(m.group(1)) for d in names if (m := _VERSION.match(d)))
-
-    def path(self, name: str) -> str | None:
-        v = self._versions(name)
-        return f"{self._table_dir(name)}/v={v[-1]}" if v else None
-
-    def read(self, name: str, schema=None) -> DataFrame | None:
-        p = self.path(name)
-        if p is None:
-            return self.spark.createDataFrame([], schema) if schema is not None else None
-        try:
-            return self.spark.read.parquet(p)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema) if schema is not None else None
+    def read(self, name: str) -> DataFrame | None:
+        """The table, or None before its first finished append.  Looked up through Hadoop's
+        file system API, so the store works on any storage Spark can write to."""
+        done = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/_SUCCESS")
+        fs = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self.spark.read.parquet(self.path(name)) if fs.exists(done) else None
 
     def append(self, name: str, rows: DataFrame, keys: list[str]) -> int:
         """Append rows whose key is not in the table yet; returns how many."""
@@ -55,16 +31,8 @@ class TableStore:
         new = new.persist()
         try:
             n = new.count()
-            target = self.path(name) or f"{self._table_dir(name)}/v=0"
             if n or current is None:
-                new.write.mode("append").parquet(target)
+                new.write.mode("append").parquet(self.path(name))
             return n
         finally:
             new.unpersist()
-
-    def rewrite(self, name: str, rows: DataFrame) -> str:
-        """Write ``rows`` as the table's next version."""
-        v = self._versions(name)
-        target = f"{self._table_dir(name)}/v={(v[-1] + 1) if v else 0}"
-        rows.write.mode("errorifexists").parquet(target)
-        return target
