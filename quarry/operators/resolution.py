@@ -3,10 +3,11 @@
 Matching never compares all pairs.  Each record gets blocking keys that
 survive spelling differences — a name fingerprint (case, punctuation, legal
 suffixes and word order removed), a sound-alike form of it, the e-mail, the
-tax id and the last ten phone digits.  Every record links to the first
-record (smallest id) sharing a key, so each key group adds one edge per
-record (linear, even for a group holding a third of the rows), and clusters
-are the connected components of those edges.
+tax id and the last ten phone digits.  Every record is compared with the first
+record (smallest id) of its tenant sharing a key, so each key group adds one
+edge per record at most (linear, even for a group holding a third of the rows).
+The two link when their names are alike too: a shared phone or mailbox alone
+does not make one party.  Clusters are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from quarry.operators.graph import ensure_checkpoint_dir, connected_components
 LEGAL_WORDS = ("pvt", "private", "ltd", "limited", "llp", "llc", "inc", "co", "corp", "corporation",
                "company", "plc", "gmbh", "sa", "the", "and")
 MIN_KEY_LENGTH = 4
+# Edits allowed between the fingerprints of alike names, as a share of the longer one.
+NAME_EDITS = 0.25
 
 
 def name_tokens(name: Column) -> Column:
@@ -37,12 +40,21 @@ def name_soundalike(name: Column) -> Column:
     return F.array_join(F.array_sort(F.transform(name_tokens(name), lambda w: F.soundex(w))), " ")
 
 
+def names_alike(a: Column, b: Column) -> Column:
+    """Whether two name fingerprints differ by few edits, or one has all words of the other
+    and two at least.  A missing name is like any other: the shared key decides."""
+    edits = F.levenshtein(a, b) <= NAME_EDITS * F.greatest(F.length(a), F.length(b))
+    x, y = F.split(a, " "), F.split(b, " ")
+    inside = (F.size(F.array_intersect(x, y)) == F.least(F.size(x), F.size(y))) & (F.least(F.size(x), F.size(y)) >= 2)
+    return F.coalesce((a == "") | (b == "") | edits | inside, F.lit(True))
+
+
 def _real(c: Column) -> Column:
     return F.when(~is_null_like(c, NULL_LIKE_STAGING) & (F.length(c) >= MIN_KEY_LENGTH), c)
 
 
 def blocking_keys(records: DataFrame, name: str, email: str, phone: str, tax_id: str) -> DataFrame:
-    """(entity_id, key_kind, key) rows of usable blocking keys."""
+    """(tenant_id, entity_id, name_key, key_kind, key) rows of usable blocking keys."""
     digits = F.regexp_replace(F.col(phone), r"(?U)\D", "")
     keys = F.array(
         F.struct(F.lit("NAME").alias("kind"), _real(name_fingerprint(F.col(name))).alias("key")),
@@ -52,27 +64,31 @@ def blocking_keys(records: DataFrame, name: str, email: str, phone: str, tax_id:
         F.struct(F.lit("PHONE").alias("kind"),
                  F.when(F.length(digits) >= 7, F.substring(digits, -10, 10)).alias("key")),
     )
-    return (records.select("entity_id", F.explode(keys).alias("k"))
-                   .select("entity_id", F.col("k.kind").alias("key_kind"), F.col("k.key").alias("key"))
+    return (records.select("tenant_id", "entity_id", name_fingerprint(F.col(name)).alias("name_key"),
+                           F.explode(keys).alias("k"))
+                   .select("tenant_id", "entity_id", "name_key", F.col("k.kind").alias("key_kind"), F.col("k.key").alias("key"))
                    .filter(F.col("key").isNotNull()))
 
 
 def match_clusters(records: DataFrame, name: str = "customer_name", email: str = "primary_email",
                    phone: str = "primary_phone", tax_id: str = "gst_number") -> DataFrame:
     """entity_id, cluster_id, cluster_size, match_keys for records sharing a
-    cluster with at least one other record."""
+    cluster with at least one other record of their tenant."""
     ensure_checkpoint_dir(records)
     keys = blocking_keys(records, name, email, phone, tax_id).checkpoint()
-    anchors = keys.groupBy("key_kind", "key").agg(F.min("entity_id").alias("anchor"))
-    links = keys.join(anchors, ["key_kind", "key"]).filter(F.col("anchor") != F.col("entity_id"))
-    edges = links.select(F.col("entity_id").alias("src"), F.col("anchor").alias("dst"))
+    group = ["tenant_id", "key_kind", "key"]
+    anchors = keys.groupBy(*group).agg(F.min(F.struct("entity_id", "name_key")).alias("anchor"))
+    links = (keys.join(anchors, group)
+                 .filter((F.col("anchor.entity_id") != F.col("entity_id")) &
+                         names_alike(F.col("name_key"), F.col("anchor.name_key")))
+                 .select(F.col("entity_id").alias("src"), F.col("anchor.entity_id").alias("dst"), "key_kind")
+                 .checkpoint())
+    edges = links.select("src", "dst").distinct()
     comps = connected_components(edges).withColumnRenamed("node_id", "entity_id").withColumnRenamed(
         "label", "cluster_id")
     sizes = comps.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    shared = (keys.groupBy("key_kind", "key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-                  .select("key_kind", "key"))
-    via = (keys.join(shared, ["key_kind", "key"]).groupBy("entity_id")
-               .agg(F.array_sort(F.collect_set("key_kind")).alias("match_keys")))
+    via = (links.select(F.explode(F.array("src", "dst")).alias("entity_id"), "key_kind").groupBy("entity_id")
+                .agg(F.array_sort(F.collect_set("key_kind")).alias("match_keys")))
     return (comps.join(sizes, "cluster_id").join(via, "entity_id", "left")
                  .select("entity_id", "cluster_id", "cluster_size",
                          F.coalesce("match_keys", F.array().cast("array<string>")).alias("match_keys")))

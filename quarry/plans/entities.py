@@ -130,21 +130,12 @@ def entity_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def relationship_pagerank(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """PageRank over 'shares a contact or identity with' links between customer
-    records, each link pointing to the first record holding the shared key and
-    valid from the later record's first load."""
-    t = Tables(spark, base_dir)
-    recs = _customer_records_once(t)
-    keys = RS.blocking_keys(recs, "customer_name", "primary_email", "primary_phone", "gst_number")
-    anchors = keys.groupBy("key_kind", "key").agg(F.min("entity_id").alias("dst"))
-    since = recs.select("entity_id", "loaded_at")
-    edges = (keys.join(anchors, ["key_kind", "key"]).filter(F.col("dst") != F.col("entity_id"))
-                 .join(since, "entity_id")
-                 .select(F.col("entity_id").alias("src"), "dst", F.lit(1.0).alias("weight"),
-                         F.col("loaded_at").alias("effective_from")))
-    if as_of is not None:
-        edges = edges.filter(F.col("effective_from") <= F.lit(as_of).cast("timestamp"))
-    ranks = G.pagerank(edges.select("src", "dst", "weight"))
+    """PageRank of entities over the relationships in force on ``as_of`` (default:
+    the day the newest relationship was recorded)."""
+    relationships = Tables(spark, base_dir).entity_relationship
+    day = (F.lit(as_of).cast("date") if as_of is not None
+           else F.lit(relationships.agg(F.max("created_at").cast("date")).first()[0]).cast("date"))
+    ranks = G.pagerank(G.edges_in_force(relationships, day))
     return ranks.select(F.col("node_id").alias("entity_id"), F.round("rank", 10).alias("pagerank"))
 
 

@@ -97,18 +97,37 @@ def test_hierarchy_paths_and_cycles(spark):
 
 
 def test_match_clusters_link_spelling_variants(spark):
-    # Made-up customer records.
-    recs = [("e1", "Innovant Technologies Pvt Ltd", "billing@innovant.example", "+91-98765-43210", "27AABCI1234H1Z5"),
-            ("e2", "INNOVANT TECHNOLOGIES", None, None, None),
-            ("e3", "Technologies, Innovant (P) Ltd.", None, None, None),
-            ("e4", "Other Party", "N/A", "12", None),
-            ("e5", "Unrelated Name", None, "9876543210", None),
-            ("e6", "Someone Else", "n/a", None, None)]
-    df = spark.createDataFrame(recs, "entity_id string, customer_name string, primary_email string, "
+    # Made-up customer records: tenant, id, name, e-mail, phone, tax id.
+    recs = [("t1", "e1", "Innovant Technologies Pvt Ltd", "billing@innovant.example", "+91-98765-43210", "27AABCI1234H1Z5"),
+            ("t1", "e2", "INNOVANT TECHNOLOGIES", None, None, None),
+            ("t1", "e3", "Technologies, Innovant (P) Ltd.", None, "9876543210", None),
+            ("t1", "e4", "Other Party", "N/A", "12", None),
+            ("t1", "e5", "Unrelated Name", None, "9876543210", None),
+            ("t1", "e6", "Someone Else", "n/a", None, None),
+            ("t1", "e7", "Inovant Technologies", "Billing@innovant.example", None, None),
+            ("t1", "e8", None, None, None, "27aabci1234h1z5"),
+            ("t2", "f1", "Innovant Technologies", "billing@innovant.example", None, None),
+            ("t2", "f2", "innovant technologies ltd", None, None, None)]
+    df = spark.createDataFrame(recs, "tenant_id string, entity_id string, customer_name string, primary_email string, "
                                      "primary_phone string, gst_number string")
     got = {r.entity_id: r.cluster_id for r in RS.match_clusters(df).collect()}
-    assert got["e1"] == got["e2"] == got["e5"] == "e1"
-    assert "e4" not in got and "e6" not in got
+    assert got == {"e1": "e1", "e2": "e1", "e3": "e1", "e7": "e1", "e8": "e1", "f1": "f1", "f2": "f1"}
+
+
+def test_rank_follows_weights_and_dates(spark):
+    # Made-up relationships: id, source, target, weight, from, to.
+    rows = [("r1", "a", "b", 9.0, "2024-01-01", None), ("r1", "a", "b", 9.0, "2024-01-01", None),
+            ("r2", "a", "c", 2.0, "2024-01-01", "2024-12-31"), ("r3", "a", "c", 90.0, "2025-01-01", None),
+            ("r4", "a", "d", None, None, None), ("r5", "a", None, 1.0, None, None)]
+    rel = spark.createDataFrame(rows, "relationship_id string, source_entity_id string, target_entity_id string, "
+                                      "weight double, effective_from string, effective_to string")
+    rel = rel.withColumns({c: F.col(c).cast("date") for c in ("effective_from", "effective_to")})
+
+    def order(day):
+        ranks = G.pagerank(G.edges_in_force(rel, F.lit(day).cast("date")), rounds=5).collect()
+        return [r.node_id for r in sorted(ranks, key=lambda r: -r["rank"])]
+    assert order("2024-06-01")[:2] == ["b", "c"]
+    assert order("2025-06-01")[:2] == ["c", "b"]
 
 
 def test_entity_jobs_run(spark, small):
