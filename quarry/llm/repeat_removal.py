@@ -10,7 +10,8 @@ ones.  Neighbours in the final order that share their first 200 bytes are
 repeats.
 
 A string holds its smallest gram and at least SIDE more bytes on one side of it.
-So only pieces that share these bytes with another one are compared.
+So only pieces that share these bytes with another one are compared, and pieces
+in which the gram itself repeats, as a string may then occur twice in one piece.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def sort_found(found: np.ndarray, buckets: int):
     several = np.bincount(key[distinct])[key[distinct]] > 1
     near = shared(found["key"][distinct], found["before"][distinct]) | shared(found["key"][distinct], found["after"][distinct])
     compare = np.zeros(len(found), bool)
-    compare[distinct] = several & (ties | near)
+    compare[distinct] = several & (ties | near) | ties & ~whole[distinct]  # a gram that repeats in its piece may repeat a string there
     use = whole | compare
     out = filled(SPAN, found["text"][use].view(np.uint64), found["key"][use], found["start"][use], found["n"][use], whole[use], compare[use])
     rows = packed_rows(out, buckets)

@@ -32,5 +32,19 @@ def test_removal_matches_all_strings(spark):
     assert got == Counter((r[0], *w) for r, w in zip(rows, plain_removal([r[1] for r in rows])))
 
 
+def test_short_periodic_texts_are_removed(spark):
+    # Made-up phrases, each of them repeated in one text alone.
+    rng = random.Random(5)
+    texts = []
+    for size in range(205, 365, 5):
+        phrase = "".join(rng.choice("abcdefghij ") for _ in range(rng.choice((1, 4, 9, 30, 90, 150))))
+        texts.append(f"<{size}>" * (size % 2) + (phrase * size)[:size])
+    texts.append("nine byte" * 30)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeat_removal.without_repeats(docs).collect()}
+    want = dict(enumerate(plain_removal(texts)))
+    assert got == want and want[len(texts) - 1][1] == 270
+
+
 def test_no_documents(spark):
     assert repeat_removal.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
