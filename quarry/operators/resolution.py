@@ -3,11 +3,11 @@
 Matching never compares all pairs.  Each record gets blocking keys that
 survive spelling differences — a name fingerprint (case, punctuation, legal
 suffixes and word order removed), a sound-alike form of it, the e-mail, the
-tax id and the last ten phone digits.  Every record is compared with the first
-record (smallest id) of its tenant sharing a key, so each key group adds one
-edge per record at most (linear, even for a group holding a third of the rows).
-The two link when their names are alike too: a shared phone or mailbox alone
-does not make one party.  Clusters are the connected components of the links.
+tax id and the last ten phone digits.  Two records of a tenant link when they
+share a key and their names are alike too: a shared phone or mailbox alone does
+not make one party.  Under each key, records of one name link to the first of
+them (smallest id), and only the distinct names are compared, each with every
+other.  Clusters are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -42,11 +42,11 @@ def name_soundalike(name: Column) -> Column:
 
 def names_alike(a: Column, b: Column) -> Column:
     """Whether two name fingerprints differ by few edits, or one has all words of the other
-    and two at least.  A missing name is like any other: the shared key decides."""
+    and two at least."""
     edits = F.levenshtein(a, b) <= NAME_EDITS * F.greatest(F.length(a), F.length(b))
     x, y = F.split(a, " "), F.split(b, " ")
     inside = (F.size(F.array_intersect(x, y)) == F.least(F.size(x), F.size(y))) & (F.least(F.size(x), F.size(y)) >= 2)
-    return F.coalesce((a == "") | (b == "") | edits | inside, F.lit(True))
+    return edits | inside
 
 
 def _real(c: Column) -> Column:
@@ -54,7 +54,7 @@ def _real(c: Column) -> Column:
 
 
 def blocking_keys(records: DataFrame, name: str, email: str, phone: str, tax_id: str) -> DataFrame:
-    """(tenant_id, entity_id, name_key, key_kind, key) rows of usable blocking keys."""
+    """(tenant_id, entity_id, name_key, key_kind, key) rows of usable blocking keys; name_key is empty without a name."""
     digits = F.regexp_replace(F.col(phone), r"(?U)\D", "")
     keys = F.array(
         F.struct(F.lit("NAME").alias("kind"), _real(name_fingerprint(F.col(name))).alias("key")),
@@ -64,25 +64,36 @@ def blocking_keys(records: DataFrame, name: str, email: str, phone: str, tax_id:
         F.struct(F.lit("PHONE").alias("kind"),
                  F.when(F.length(digits) >= 7, F.substring(digits, -10, 10)).alias("key")),
     )
-    return (records.select("tenant_id", "entity_id", name_fingerprint(F.col(name)).alias("name_key"),
+    return (records.select("tenant_id", "entity_id", F.coalesce(name_fingerprint(F.col(name)), F.lit("")).alias("name_key"),
                            F.explode(keys).alias("k"))
                    .select("tenant_id", "entity_id", "name_key", F.col("k.kind").alias("key_kind"), F.col("k.key").alias("key"))
                    .filter(F.col("key").isNotNull()))
 
 
+def key_links(keys: DataFrame) -> DataFrame:
+    """(src, dst, key_kind) links between records that share a key and have alike names.
+
+    A record without a name says nothing against the others, so the shared key decides: it joins the first named one."""
+    group = ["tenant_id", "key_kind", "key"]
+    names = keys.groupBy(*group, "name_key").agg(F.min("entity_id").alias("dst")).checkpoint()
+    same = keys.join(names, [*group, "name_key"]).filter(F.col("entity_id") != F.col("dst")).withColumnRenamed("entity_id", "src")
+    named = names.filter(F.col("name_key") != "")
+    others = named.withColumnsRenamed({"name_key": "other_name", "dst": "src"})
+    alike = named.join(others, group).filter((F.col("name_key") < F.col("other_name")) &
+                                             names_alike(F.col("name_key"), F.col("other_name")))
+    nameless = names.filter(F.col("name_key") == "").withColumnRenamed("dst", "src")
+    joined = nameless.join(named.groupBy(*group).agg(F.min("dst").alias("dst")), group)
+    columns = ["src", "dst", "key_kind"]
+    return same.select(*columns).unionByName(alike.select(*columns)).unionByName(joined.select(*columns))
+
+
 def match_clusters(records: DataFrame, name: str = "customer_name", email: str = "primary_email",
                    phone: str = "primary_phone", tax_id: str = "gst_number") -> DataFrame:
     """entity_id, cluster_id, cluster_size, match_keys for records sharing a
     cluster with at least one other record of their tenant."""
     ensure_checkpoint_dir(records)
     keys = blocking_keys(records, name, email, phone, tax_id).checkpoint()
-    group = ["tenant_id", "key_kind", "key"]
-    anchors = keys.groupBy(*group).agg(F.min(F.struct("entity_id", "name_key")).alias("anchor"))
-    links = (keys.join(anchors, group)
-                 .filter((F.col("anchor.entity_id") != F.col("entity_id")) &
-                         names_alike(F.col("name_key"), F.col("anchor.name_key")))
-                 .select(F.col("entity_id").alias("src"), F.col("anchor.entity_id").alias("dst"), "key_kind")
-                 .checkpoint())
+    links = key_links(keys).checkpoint()
     edges = links.select("src", "dst").distinct()
     comps = connected_components(edges).withColumnRenamed("node_id", "entity_id").withColumnRenamed(
         "label", "cluster_id")
