@@ -7,9 +7,9 @@ many hash ranges as two similar sets can have differences, plus some, so at
 least one range holds the same elements in both and is a key.  Pairs with a key
 in common whose parity bits allow enough common elements form families.
 Inverted lists are then scanned within each family, and every pair that may be
-similar is compared until its sets are connected.
+similar is compared.
 
-Copies of a set are one node throughout.
+Copies of a set are one node throughout, and count as often as they occur.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from quarry.llm.text_arrays import LOWER, chunks, map_texts, mix, owners, range_
 RECORD = np.dtype([("key", np.uint64), ("node", np.int64)])
 SPARE_RANGES = 1
 BLOCK_ELEMENTS = 2_000_000
+COMPARED_AT_ONCE = 1024
 _KEYED = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("bits", pa.binary())])
 
 
@@ -189,11 +190,11 @@ def possible_edges(keys: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, bits:
     return component_edges(names, component)
 
 
-def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """A component number for each set, linking sets with 100 * intersection >= percent * union.
+def similar_sets(sets: list[np.ndarray], percent: int, copies: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A component number and the copies of all linked sets for each set, linking sets with 100 * intersection >= percent * union.
 
     Elements are ordered from rare to frequent, and only lists of the rarest ones, of which similar sets share
-    one, are scanned.  Sets that are already connected are not compared again."""
+    one, are scanned.  With sets of two blocks, only pairs across them are compared."""
     sizes = np.array([len(s) for s in sets])
     bounds = np.append(0, np.cumsum(sizes))
     _, element, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -210,26 +211,28 @@ def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     list_of = of[by_element]
     prefix_at = np.searchsorted(of[listed], np.arange(len(sets) + 1))
     component, marked = np.arange(len(sets)), np.zeros(len(often), bool)
+    links, across = np.zeros(len(sets), np.int64), (block != block[0]).any()
     for i in np.argsort(sizes, kind="stable"):
         prefix = element[listed[prefix_at[i]:prefix_at[i + 1]]]
         if not len(prefix):
             continue
         near = np.concatenate([list_of[list_at[e]:list_at[e + 1]] for e in prefix])
         near = near[(100 * sizes[near] >= percent * sizes[i]) & ((sizes[near] < sizes[i]) | (sizes[near] == sizes[i]) & (near < i))]
-        near, shared = np.unique(near, return_counts=True)
-        near = near[np.argsort(-shared, kind="stable")]
+        near = np.unique(near)
+        if across:
+            near = near[block[near] != block[i]]
         marked[element[bounds[i]:bounds[i + 1]]] = True
-        many = 16
-        while len(near := near[component[near] != component[i]]):
-            now, near = near[:many], near[many:]
+        for now in np.split(near, range(COMPARED_AT_ONCE, len(near), COMPARED_AT_ONCE)) if len(near) else ():
             n = sizes[now]
             at = np.repeat(bounds[now] - np.cumsum(n) + n, n) + np.arange(n.sum())
             common = np.add.reduceat(marked[element[at]], np.append(0, np.cumsum(n)[:-1]), dtype=np.int64)
-            for j in now[100 * common >= percent * (n + sizes[i] - common)]:
-                component[component == component[j]] = component[i]
-            many *= 4
+            similar = now[100 * common >= percent * (n + sizes[i] - common)]
+            links[similar] += copies[i]
+            links[i] += copies[similar].sum()
+            for other in np.setdiff1d(component[similar], component[i]):
+                component[component == other] = component[i]
         marked[element[bounds[i]:bounds[i + 1]]] = False
-    return component
+    return component, links
 
 
 def component_edges(nodes: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
@@ -243,7 +246,8 @@ def edge_table(edges: list[tuple[int, int]]) -> pa.Table:
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Every document with n_shingles and component_id, the smallest doc_id it is linked to over any number of links.
+    """Every document with n_shingles, component_id, the smallest doc_id it is linked to over any number of links, and
+    n_links, the number of other documents that are similar to it.
 
     Null, empty and word-less texts have no shingles and stand alone.  Rows with one doc_id and several texts are
     one row each.  Null doc_ids are linked like others, but name a component only if it has no other id.
@@ -272,7 +276,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
 
     described = checkpointed(map_texts(texts, describe, "doc_id long, n_shingles long, node long, bits binary"))
     nodes = (described.filter("node is not null").groupBy("node")
-                      .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.max("bits").alias("bits")))
+                      .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n"), F.max("bits").alias("bits"),
+                           F.count("*").alias("copies")))
     shared = reduce_packed(map_texts(texts, keys, "bucket int, records binary"), RECORD, shared_keys, "key long, node long")
     candidates = (shared.join(nodes, "node").select("key", "node", "n", "bits").repartition(buckets, "key")
                         .mapInArrow(connect, "a long, b long"))
@@ -281,30 +286,39 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     members = (members.join(blocks, "component")
                       .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-                      .select("component", "node", "first_id", "blocks", "block"))
+                      .select("component", "node", "first_id", "blocks", "block", "copies"))
 
     def sets(batches):
         for batch, data, offsets in chunks(batches):
             elements, bounds = shingle_sets(data, offsets, shingle_words)
             right = np.flatnonzero(set_nodes(elements, bounds) == batch.column(1).to_numpy())
             own = pa.array([elements[bounds[i]:bounds[i + 1]].tobytes() for i in right], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(right)) for c in range(1, 5)), own],
-                                             names=["node", "component", "blocks", "block", "elements"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(right)) for c in range(1, 6)), own],
+                                             names=["node", "component", "blocks", "block", "copies", "elements"])
     wanted = texts.join(members.withColumnRenamed("first_id", "id"), F.col("doc_id").eqNullSafe(F.col("id")))
-    found = wanted.select("text", "node", "component", "blocks", "block").mapInArrow(
-        sets, "node long, component long, blocks int, block int, elements binary")
+    found = wanted.select("text", "node", "component", "blocks", "block", "copies").mapInArrow(
+        sets, "node long, component long, blocks int, block int, copies long, elements binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = (found.select("*", other.alias("other"))
-                   .select("node", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "elements"))
+                   .select("node", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "copies", "elements"))
 
     def compare(key, table):
         names = table.column("node").to_numpy()
         names, at = np.unique(names, return_index=True)
         parts = [np.frombuffer(table.column("elements")[int(i)].as_buffer(), np.uint64) for i in at]
-        return edge_table(component_edges(names, similar_sets(parts, percent)) if len(parts) > 1 else [])
-    links = paired.groupBy("component", "one", "two").applyInArrow(compare, "a long, b long")
-    linked = connected_components(links).withColumnRenamed("component", "group")
-    named = nodes.join(linked, "node", "left").withColumn("group", F.coalesce("group", "node"))
+        copies, block = (table.column(c).to_numpy()[at] for c in ("copies", "block"))
+        if len(np.unique(block)) < len({key[1].as_py(), key[2].as_py()}):
+            return pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())]).empty_table()  # one of the two blocks has no sets
+        component, n = similar_sets(parts, percent, copies, block)
+        _, first, group = np.unique(component, return_index=True, return_inverse=True)
+        return pa.table({"a": names, "b": names[first[group]], "n": n}).filter(pa.array(n > 0))
+    links = checkpointed(paired.groupBy("component", "one", "two").applyInArrow(compare, "a long, b long, n long"))
+    linked = connected_components(links.select("a", "b")).withColumnRenamed("component", "group")
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
+    named = (nodes.join(linked, "node", "left").join(counts, "node", "left")
+                  .select("node", "first_id", F.coalesce("group", "node").alias("group"),
+                          (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")))
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return (described.join(named.join(smallest, "group").select("node", "component_id"), "node", "left")
-                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return (described.join(named.join(smallest, "group").select("node", "component_id", "n_links"), "node", "left")
+                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+                             F.coalesce("n_links", F.lit(0)).alias("n_links")))

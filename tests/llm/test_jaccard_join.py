@@ -50,7 +50,9 @@ def test_similar_sets_share_a_key_and_are_linked(percent, size):
         if alike(plain[a], plain[b], percent):
             assert keys[a] & keys[b]
     want = groups(range(len(sets)), lambda a, b: alike(plain[a], plain[b], percent))
-    got = J.similar_sets(sets, percent)
+    copies = np.arange(len(sets)) % 3 + 1
+    got, links = J.similar_sets(sets, percent, copies, np.zeros(len(sets), int))
+    assert links.tolist() == [sum(copies[b] for b in range(len(sets)) if a != b and alike(plain[a], plain[b], percent)) for a in range(len(sets))]
     assert all((want[a] == want[b]) == (got[a] == got[b]) for a, b in combinations(range(len(sets)), 2))
 
 
@@ -77,6 +79,9 @@ def test_documents_match_all_pairs(spark, monkeypatch, block_elements):
     sets = {i: shingles(t, 4) for i, t, _ in rows}
     want = groups(sets, lambda a, b: sets[a] and sets[b] and alike(sets[a], sets[b], 85))
     assert {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in out} == {(i, len(sets[i]), want[i]) for i in sets}
+    every = [sets[i] for i, _, _ in rows]
+    links = [(i, sum(bool(own) and alike(own, s, 85) for s in every) - bool(own)) for (i, _, _), own in zip(rows, every)]
+    assert sorted((r["doc_id"], r["n_links"]) for r in out) == sorted(links)
 
 
 def test_no_documents(spark):
