@@ -15,8 +15,11 @@ from quarry.llm.packing import pack_pieces, token_pieces
 from quarry.llm.pivot_search import largest_products
 from quarry.llm.quality_rules import quality_verdicts
 from quarry.llm.repeat_removal import without_repeats
+from quarry.llm.source_divergence import source_divergence
 from quarry.llm.source_mixing import mixing_plan
 from quarry.llm.token_baseline import unigram_scores
+from quarry.llm.vector_codes import vector_codes
+from quarry.llm.vector_duplicates import near_duplicates
 from quarry.sources.tables import read_table
 
 
@@ -85,3 +88,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere."""
     out = without_repeats(read_table(spark, folder, "documents"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source differ from the other sources of its language, and the terms that tell it apart."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with one label and a cosine of 0.93 or more."""
+    return near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every vector, with its error."""
+    return vector_codes(read_table(spark, folder, "embeddings"))
