@@ -77,36 +77,6 @@ def attribute_observations(cv: DataFrame) -> DataFrame:
                      F.explode("canonical").alias("attribute_name", "attribute_value"))
 
 
-def attribute_history(cv: DataFrame) -> DataFrame:
-    """One row per attribute change (first value included) in time order."""
-    obs = attribute_observations(cv)
-    seq = sequence_within_groups(obs, ["entity_id", "attribute_name"], ["observed_at", "staging_id"],
-                                 carry=["attribute_value"])
-    changed = (F.col("seq") == 1) | ~F.col("attribute_value").eqNullSafe(F.col("prev_attribute_value"))
-    return (seq.filter(changed)
-               .select("entity_id", "tenant_id", "entity_type", "attribute_name",
-                       F.when(F.col("seq") > 1, F.col("prev_attribute_value")).alias("previous_value"),
-                       F.col("attribute_value").alias("new_value"), F.col("observed_at").alias("changed_at"),
-                       "staging_id"))
-
-
-def attribute_validity(history: DataFrame) -> DataFrame:
-    """Effective-dated attribute rows: [effective_from, effective_to), null = current."""
-    seq = sequence_within_groups(history, ["entity_id", "attribute_name"], ["changed_at", "staging_id"])
-    nxt = seq.select("entity_id", "attribute_name", (F.col("seq") - 1).alias("seq"),
-                     F.col("changed_at").alias("effective_to"))
-    return (seq.join(nxt, ["entity_id", "attribute_name", "seq"], "left")
-               .select("entity_id", "tenant_id", "entity_type", "attribute_name",
-                       F.col("new_value").alias("attribute_value"), F.col("changed_at").alias("effective_from"),
-                       "effective_to"))
-
-
-def attribute_as_of(validity: DataFrame, as_of: Column) -> DataFrame:
-    """Attribute values valid at ``as_of``: effective_from <= t < effective_to."""
-    return validity.filter((F.col("effective_from") <= as_of) &
-                           (F.col("effective_to").isNull() | (as_of < F.col("effective_to"))))
-
-
 def critical_attribute_coverage(cv: DataFrame, canonical: DataFrame) -> DataFrame:
     """Per (tenant, entity type) and critical (required) field: entities whose
     latest canonical payload carries a real value, out of all entities."""

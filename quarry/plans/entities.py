@@ -35,21 +35,6 @@ def active_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.active_entities(_versions(Tables(spark, base_dir)))
 
 
-def attribute_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.attribute_history(_canonical(Tables(spark, base_dir)))
-
-
-def attribute_as_of(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """Attribute values valid at ``as_of`` (default: the newest load time)."""
-    t = Tables(spark, base_dir)
-    validity = E.attribute_validity(E.attribute_history(_canonical(t)))
-    if as_of is not None:
-        return E.attribute_as_of(validity, F.lit(as_of).cast("timestamp"))
-    newest = t.staging_entities.agg(F.max("created_at").alias("__as_of"))
-    j = validity.join(F.broadcast(newest), on=F.lit(True), how="left")
-    return E.attribute_as_of(j, F.col("__as_of")).drop("__as_of")
-
-
 def critical_attribute_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return E.critical_attribute_coverage(_canonical(t), t.canonical_fields)
@@ -115,30 +100,6 @@ def golden_record_survivorship(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.golden_records(values, clusters)
 
 
-def entity_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Record -> matched-party representative -> tenant, expanded to full paths."""
-    t = Tables(spark, base_dir)
-    recs = _customer_records_once(t)
-    clusters = RS.match_clusters(recs).select("entity_id", "cluster_id")
-    tenant_node = F.concat(F.lit("tenant:"), F.col("tenant_id"))
-    r = recs.select("entity_id", "tenant_id").join(clusters, "entity_id", "left")
-    to_rep = r.filter(F.col("cluster_id").isNotNull() & (F.col("cluster_id") != F.col("entity_id"))).select(
-        F.col("entity_id").alias("child_id"), F.col("cluster_id").alias("parent_id"))
-    to_tenant = r.filter(F.col("cluster_id").isNull() | (F.col("cluster_id") == F.col("entity_id"))).select(
-        F.col("entity_id").alias("child_id"), tenant_node.alias("parent_id"))
-    return G.expand_hierarchy(to_rep.unionByName(to_tenant))
-
-
-def relationship_pagerank(spark: SparkSession, base_dir: str, as_of: str | None = None) -> DataFrame:
-    """PageRank of entities over the relationships in force on ``as_of`` (default:
-    the day the newest relationship was recorded)."""
-    relationships = Tables(spark, base_dir).entity_relationship
-    day = (F.lit(as_of).cast("date") if as_of is not None
-           else F.lit(relationships.agg(F.max("created_at").cast("date")).first()[0]).cast("date"))
-    ranks = G.pagerank(G.edges_in_force(relationships, day))
-    return ranks.select(F.col("node_id").alias("entity_id"), F.round("rank", 10).alias("pagerank"))
-
-
 def signal_buffer_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Consume OPEN mapping errors as a signal stream, resolve each to its
     entity, and record it as processed (COMPLETED) or FAILED."""

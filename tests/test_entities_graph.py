@@ -93,7 +93,16 @@ def test_hierarchy_paths_and_cycles(spark):
     assert got["leaf"] == (["top", "mid", "leaf"], 2, False)
     assert got["top"] == (["top"], 0, False)
     assert got["other"] == (["top", "other"], 1, False)
-    assert got["x"][2] and got["y"][2]
+    assert got["x"] == (["y", "x"], 1, True) and got["y"] == (["x", "y"], 1, True)
+
+
+def test_hierarchy_of_a_long_chain_and_a_tail_into_a_circle(spark):
+    chain = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(1000)]
+    circle = [("c1", "c2"), ("c2", "c3"), ("c3", "c1"), ("t1", "t2"), ("t2", "t3"), ("t3", "c2"), ("self", "self")]
+    got = {r.node_id: r for r in G.expand_hierarchy(spark.createDataFrame(chain + circle, "child_id string, parent_id string")).collect()}
+    assert got["n0000"].path == [f"n{i:04d}" for i in range(1000, -1, -1)] and got["n0990"].depth == 10 and not got["n0000"].cycle
+    assert (got["t1"].path, got["t1"].cycle) == (["c1", "c3", "c2", "t3", "t2", "t1"], True)
+    assert (got["self"].path, got["self"].cycle) == (["self"], True)
 
 
 def test_match_clusters_link_spelling_variants(spark):
@@ -146,7 +155,5 @@ def test_rank_follows_weights_and_dates(spark):
 def test_entity_jobs_run(spark, small):
     active = EP.active_entities(spark, small)
     assert active.filter(F.col("is_deleted")).count() == 0
-    hist = EP.attribute_history(spark, small).collect()
-    assert all(r.previous_value != r.new_value for r in hist if r.previous_value is not None)
     for r in EP.weighted_risk_score(spark, small).collect():
         assert 0 <= float(r.risk_score) <= 100
