@@ -13,16 +13,6 @@ RUN_METADATA_KEYS = {"session": "session_id", "entity": "entity", "run_type": "r
 # Entity types a run can name.
 KNOWN_ENTITY_TYPES = ("CUSTOMER", "PRODUCT", "SUPPLIER", "EMPLOYEE", "LOCATION",
                       "ACCOUNT", "ASSET", "OTHER")
-RUN_METADATA_MAX = 150
-
-
-def encode_run_metadata(session: Column, entity: Column, run_type: Column,
-                        trigger: Column, by: Column) -> Column:
-    """Pack run metadata as 'session:..|entity:..|run_type:..|trigger:..|by:..', cut at 150."""
-    parts = [F.concat(F.lit(k + ":"), v) for k, v in
-             (("session", session), ("entity", entity), ("run_type", run_type),
-              ("trigger", trigger), ("by", by))]
-    return F.substring(F.concat_ws("|", *parts), 1, RUN_METADATA_MAX)
 
 
 def decode_run_metadata_field(packed: Column, key: str) -> Column:

@@ -22,10 +22,6 @@ def parse_object(c: Column) -> Column:
     return F.from_json(c, VARIANT_MAP)
 
 
-def variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def is_string(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 
@@ -55,11 +51,6 @@ def text_map(c: Column) -> Column:
     return F.transform_values(parse_object(c), lambda k, v: variant_text(v))
 
 
-def top_level_entries(c: Column) -> Column:
-    """array<struct<key, value: variant>> in document order (null if not an object)."""
-    return F.map_entries(parse_object(c))
-
-
 def key_count(c: Column) -> Column:
     """Number of top-level keys; 0 when null or not an object."""
     return F.coalesce(F.size(parse_object(c)), F.lit(0))

@@ -32,12 +32,35 @@ def python_pattern_ok(pattern: str | None) -> bool:
         return False
 
 
+# Parts of a Python pattern that Java reads in another way, outside and inside of [...].
+_OUTSIDE = re.compile(r"\\Z|\\.|\(\?P<(?P<group>\w+)>|\(\?P=(?P<back>\w+)\)|\{(?P<most>,\d+)\}|\{\d+(,\d*)?\}|\{|\[\^?\]?", re.DOTALL)
+_INSIDE = re.compile(r"\\.|\]|\[|&", re.DOTALL)
+
+
 def to_java_pattern(pattern: str) -> str:
-    """Named groups and \\Z in Java spelling; Unicode classes like Python's."""
-    p = re.sub(r"\(\?P<([A-Za-z_][A-Za-z0-9_]*)>", r"(?<\1>", pattern)
-    p = re.sub(r"\(\?P=([A-Za-z_][A-Za-z0-9_]*)\)", r"\\k<\1>", p)
-    p = re.sub(r"(?<!\\)((?:\\\\)*)\\Z", r"\1\\z", p)
-    return "(?U)" + p
+    """The same pattern for Java: groups by number instead of name, a missing lower bound as 0, literal braces, and
+    brackets and '&' inside of classes escaped.  Only a line feed ends a line, and classes cover Unicode, as in Python."""
+    numbers = re.compile(pattern).groupindex
+    out, at, in_class = ["(?dU)"], 0, False
+    while found := (_INSIDE if in_class else _OUTSIDE).search(pattern, at):
+        text = found[0]
+        out.append(pattern[at:found.start()])
+        at = found.end()
+        if in_class:
+            in_class = text != "]"
+            out.append("\\" + text if text in "[&" else text)
+        elif text.startswith("["):
+            in_class = True
+            out.append(text.replace("]", "\\]"))
+        elif found["group"]:
+            out.append("(")
+        elif found["back"]:
+            out.append(f"(?:\\{numbers[found['back']]})")
+        elif found["most"]:
+            out.append("{0" + found["most"] + "}")
+        else:
+            out.append({"\\Z": "\\z", "{": "\\{"}.get(text, text))
+    return "".join([*out, pattern[at:]])
 
 
 def to_java_replacement(template: str, pattern: str) -> str | None:
@@ -70,7 +93,7 @@ def to_java_replacement(template: str, pattern: str) -> str | None:
                         return None
                     out.append("$" + ref)
                 elif ref in names:
-                    out.append("${" + ref + "}")
+                    out.append("$" + str(names[ref]))
                 else:
                     return None
                 i += m.end()
@@ -84,8 +107,8 @@ def to_java_replacement(template: str, pattern: str) -> str | None:
             out.append("\\\\" + ("\\$" if nxt == "$" else nxt))
             i += 2
             continue
-        if ch == "$":
-            out.append("\\$")
+        if ch == "$" or (ch.isdigit() and re.fullmatch(r"\$\d+", out[-1] if out else "")):
+            out.append("\\" + ch)
         elif ch == "\\":
             out.append("\\\\")
         else:

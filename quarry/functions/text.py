@@ -31,11 +31,6 @@ def ustrip(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP_RE, "")
 
 
-def is_blank(c: Column) -> Column:
-    """True when the text is empty after stripping (null stays null)."""
-    return ustrip(c) == F.lit("")
-
-
 def is_null_like(c: Column, values=NULL_LIKE_STAGING) -> Column:
     """Null, or stripped and lower-cased text within ``values``."""
     return c.isNull() | F.lower(ustrip(c)).isin(list(values))
@@ -75,8 +70,3 @@ def phone_digits(c: Column) -> Column:
 
 def unicode_digit_count(c: Column) -> Column:
     return F.length(F.regexp_replace(c, r"(?U)\D", ""))
-
-
-def contains_ci(c: Column, needle: str) -> Column:
-    """Literal, case-insensitive substring test (no wildcards)."""
-    return F.lower(c).contains(needle.lower())

@@ -12,11 +12,9 @@ EMAIL_RE = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
 GSTIN_RE = r"^[0-9]{2}[A-Z]{5}[0-9]{4}[A-Z][1-9A-Z]Z[0-9A-Z]$"
 URL_RE = r"^https?://[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}(/.*)?$"
 SKU_RE = r"^[a-zA-Z0-9_-]+$"
-SNAKE_CASE_RE = r"^[a-z0-9]+(_[a-z0-9]+)*$"
+SNAKE_CASE_RE = r"^[a-z0-9]+(_[a-z0-9]+)*\z"
 PHONE_MIN_DIGITS = 7
 
-VALIDATION_TYPES = ("EMAIL", "GSTIN", "URL", "SKU", "PHONE")
-
 
 def _full(c: Column, regex: str) -> Column:
     # ``(?s)`` lets '.' span line breaks inside the text, as the URL path allows.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.patterns import clean_ip
-from quarry.functions.payload import flatten_paths, parse_object, variant_json
+from quarry.functions.payload import flatten_rows, parse_object, variant_json
 from quarry.functions.text import ustrip
 from quarry.operators.sequence import group_sizes, sequence_within_groups
 
@@ -69,7 +69,10 @@ def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
 def audit_search(audit: DataFrame, tenants: DataFrame, tenant_id: str | None = "platform",
                  operation_type: str | None = None, entity_name: str | None = None,
                  q: str | None = None, skip: int = 0, limit: int = 50) -> DataFrame:
-    rows = dedup_audit(audit)
+    """One page of the events that pass all filters, newest first.
+
+    Repeats of an event are equal, so they are dropped after the filters, when few rows are left."""
+    rows = audit
     if tenant_id and tenant_id != "platform":
         rows = rows.filter(F.col("tenant_id") == tenant_id)
     op = (operation_type or "").strip().upper()
@@ -82,6 +85,7 @@ def audit_search(audit: DataFrame, tenants: DataFrame, tenant_id: str | None = "
         rows = rows.filter(literal_search(
             [F.col(c) for c in ("audit_id", "entity_id", "entity_name", "performed_by",
                                 "source_ip", "trace_id")], q))
+    rows = dedup_audit(rows)
     skip, limit = clamp_page(skip, limit)
     total = rows.agg(F.count(F.lit(1)).alias("total"))
     page = (rows.orderBy(F.col("performed_at").desc(), F.col("audit_id"))
@@ -106,43 +110,25 @@ def entity_history(audit: DataFrame) -> DataFrame:
                       (F.col("seq") == F.col("changes")).alias("is_latest"), "changes")
 
 
-def _leaves(json_text: Column) -> Column:
-    """array<struct<path, json>> of a snapshot; null side is an empty object."""
-    obj = F.coalesce(json_text, F.lit("{}"))
-    return F.transform(flatten_paths(obj), lambda e: F.struct(
-        e["path"].alias("path"), variant_json(e["value"]).alias("json")))
-
-
 def json_diff(audit: DataFrame) -> DataFrame:
     """Added / removed / changed dotted paths between old and new snapshots.
 
-    Both sides are flattened inside the row and compared there, so the diff
-    is a narrow map over the deduplicated audit rows (no join, no shuffle
-    beyond the dedup)."""
-    rows = (dedup_audit(audit)
-            .filter(F.col("old_value").isNotNull() | F.col("new_value").isNotNull())
-            .select("audit_id", _leaves(F.col("old_value")).alias("o"),
-                    _leaves(F.col("new_value")).alias("n")))
-    both = F.transform("o", lambda a: F.struct(
-        a["path"].alias("path"), a["json"].alias("old_json"),
-        F.try_element_at(F.filter("n", lambda b: b["path"] == a["path"]), F.lit(1))["json"].alias("new_json")))
-    added = F.transform(
-        F.filter("n", lambda b: ~F.exists("o", lambda a: a["path"] == b["path"])),
-        lambda b: F.struct(b["path"].alias("path"), F.lit(None).cast("string").alias("old_json"),
-                           b["json"].alias("new_json")))
-    diffs = (rows.select("audit_id", F.explode(F.concat(both, added)).alias("d"))
-                 .select("audit_id", "d.path", "d.old_json", "d.new_json"))
-    change = (F.when(F.col("old_json").isNull(), "ADDED")
-               .when(F.col("new_json").isNull(), "REMOVED")
-               .when(F.col("old_json") != F.col("new_json"), "CHANGED"))
-    return (diffs.withColumn("change_type", change)
-                 .filter(F.col("change_type").isNotNull())
-                 .select("audit_id", "path", "change_type", "old_json", "new_json"))
+    Both sides become one row per leaf, at any depth of nesting, and meet in one
+    aggregation per event and path, which also drops repeats of an event."""
+    rows = audit.filter(F.col("old_value").isNotNull() | F.col("new_value").isNotNull())
+    snapshots = rows.select("audit_id", F.inline(F.array(F.struct(F.lit(True).alias("is_new"), F.col("new_value").alias("snapshot")),
+                                                         F.struct(F.lit(False).alias("is_new"), F.col("old_value").alias("snapshot")))))
+    leaves = flatten_rows(snapshots, "snapshot", ["audit_id", "is_new"]).select("audit_id", "is_new", "path", variant_json(F.col("value")).alias("json"))
+    sides = leaves.groupBy("audit_id", "path").agg(F.max(F.when(~F.col("is_new"), F.col("json"))).alias("old_json"),
+                                                   F.max(F.when(F.col("is_new"), F.col("json"))).alias("new_json"))
+    change = F.when(F.col("old_json").isNull(), "ADDED").when(F.col("new_json").isNull(), "REMOVED").otherwise("CHANGED")
+    return (sides.filter(~F.col("old_json").eqNullSafe(F.col("new_json")))
+                 .select("audit_id", "path", change.alias("change_type"), "old_json", "new_json"))
 
 
 def run_state_events(audit: DataFrame) -> DataFrame:
     """Run state-change events: ingestion_runs rows whose new_value has a string 'state'."""
-    return run_state_events_of(dedup_audit(audit))
+    return run_state_events_of(dedup_audit(audit.filter(F.col("entity_name") == "ingestion_runs")))
 
 
 def run_state_events_of(rows: DataFrame) -> DataFrame:
@@ -199,7 +185,7 @@ def audit_operation_buckets(audit: DataFrame) -> DataFrame:
 
 def over_limit_windows(audit: DataFrame, limit: int = 20) -> DataFrame:
     """(client, clock minute) pairs with more than ``limit`` audited requests."""
-    return (dedup_audit(audit).filter(F.col("source_ip").isNotNull())
+    return (dedup_audit(audit.filter(F.col("source_ip").isNotNull()))
             .groupBy("source_ip", F.date_trunc("minute", "performed_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("events"))
             .filter(F.col("events") > limit))

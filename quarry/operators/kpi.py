@@ -45,9 +45,12 @@ def platform_totals(tenants: DataFrame, sources: DataFrame, runs: DataFrame) ->
                       F.when(F.col("sources") == 0, F.lit("NO_SOURCES")).alias("warning"))
 
 
+OPTION_LISTS = ("audit_actors", "audit_entities", "staged_entity_types", "transformation_types", "standardization_types")
+
+
 def distinct_option_lists(audit: DataFrame, staging: DataFrame, trules: DataFrame,
                           srules: DataFrame) -> DataFrame:
-    """Sorted distinct values for each filter list (code-point order)."""
+    """Sorted distinct values for each filter list (code-point order); a list without values is empty."""
     a = dedup_audit(audit)
     parts = [
         a.select(F.lit("audit_actors").alias("list_name"), F.col("performed_by").alias("v"))
@@ -62,8 +65,9 @@ def distinct_option_lists(audit: DataFrame, staging: DataFrame, trules: DataFram
         u = u.unionByName(p)
     # Distinct first (a shuffle of distinct values only), then one small list per name.
     d = u.filter(F.col("v").isNotNull()).distinct()
-    return (d.groupBy("list_name")
-             .agg(F.array_sort(F.collect_list("v")).alias("options"), F.count(F.lit(1)).alias("n")))
+    names = audit.sparkSession.createDataFrame([(name,) for name in OPTION_LISTS], "list_name string")
+    return (names.join(d, "list_name", "left").groupBy("list_name")
+                 .agg(F.array_sort(F.collect_list("v")).alias("options"), F.count("v").alias("n")))
 
 
 def approx_distinct_payloads(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -1,11 +1,13 @@
 """Column builders against Python's own string, regex and date semantics."""
 
+import json
 import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from quarry.functions import dates, metadata, patterns, text, validate
+from quarry.functions import dates, metadata, patterns, regex, text, validate
+from quarry.operators.runs import entity_type_resolve
 from tests import brute
 
 # Made-up values for the tests: padding with Unicode blanks, apostrophes,
@@ -80,7 +82,7 @@ def test_validators(spark):
 
 
 def test_snake_case(spark):
-    names = ["customer_name", "postalCode", "Product Name ", "a1_b2", "_x", "x__y", "trailing "]
+    names = ["customer_name", "postalCode", "Product Name ", "a1_b2", "_x", "x__y", "trailing ", "abc\n"]
     got = _eval(spark, names, validate.is_snake_case)
     assert got == [bool(re.match(r"^[a-z0-9]+(_[a-z0-9]+)*$", n)) and not n.endswith("\n") for n in names]
 
@@ -94,8 +96,21 @@ def test_run_metadata_roundtrip(spark):
 
 
 def test_entity_type_normalize(spark):
-    values = ["customers", " Customer", "supplier-s", "PRODUCTS", "widgets", "", None, "other"]
-    assert _eval(spark, values, metadata.normalize_entity_type) == [brute.normalize_entity(v) for v in values]
+    want = {"customers": "CUSTOMER", " Customer": "CUSTOMER", "supplier-s": "SUPPLIER_S", "PRODUCTS": "PRODUCT", "widgets": "WIDGETS",
+            "sales order": "SALES_ORDER", "s": "S", "others": "OTHER", "ASSETSS": "ASSETSS", "": None, "  ": None, None: None}
+    assert _eval(spark, list(want), metadata.normalize_entity_type) == list(want.values())
+
+
+def test_entity_type_of_runs(spark):
+    # Made-up runs: metadata, the source's configuration, and the type they get.
+    supported = lambda *types: json.dumps({"supported_entities": types})
+    rows = [("entity:customers", supported("customer ", "SUPPLIER"), "CUSTOMER", "HINT"), ("entity:widget", None, "WIDGET", "HINT"),
+            ("entity:PRODUCT", supported("CUSTOMER", "SUPPLIER"), None, "UNRESOLVED"), ("entity:PRODUCT", supported(" supplier", "  "), "SUPPLIER", "SOLE_SUPPORTED"),
+            ("by:someone", "{broken", None, "UNRESOLVED"), (None, supported("asset"), "ASSET", "SOLE_SUPPORTED"), ("entity: ", supported(), None, "UNRESOLVED")]
+    runs = spark.createDataFrame([(f"r{i}", f"s{i}", r[0]) for i, r in enumerate(rows)], "run_id string, source_system_id string, triggered_by string")
+    sources = spark.createDataFrame([(f"s{i}", r[1]) for i, r in enumerate(rows)], "source_system_id string, config_json string")
+    got = {r.run_id: (r.entity_type, r.reason) for r in entity_type_resolve(runs, sources).collect()}
+    assert got == {f"r{i}": r[2:] for i, r in enumerate(rows)}
 
 
 def test_injection_patterns(spark):
@@ -126,3 +141,14 @@ def test_clean_ip(spark):
             return None
 
     assert _eval(spark, values, patterns.clean_ip) == [want(v) for v in values]
+
+
+def test_python_patterns_replace_alike_on_the_jvm(spark):
+    # Made-up rules: pattern, replacement and text.
+    rules = [(r"(?P<first_name>\w+) (?P<rest>\w+)", r"\g<rest>, \g<first_name>", "Ana Lima"), ("a{,2}b", "-", "aaab ab b"), ("[[]x", "(x", "a[x]"),
+             (r"(?P<c>.)(?P=c)", r"\1", "aabbcc"), (r"[]a]+", "", "x]a]y"), (r"[^]]", "", "ab]"), ("{x}", "$", "{x} {y}"), (r"(\d)", r"\g<1>0", "a1"), (r"[a&&b]+", "+", "a&b c"),
+             (r"x$", "y", "x\n"), (r"\D+\Z", "", "12 pcs"), (r".", "*", "é\r\n"), (r"\bno\b", "yes", "no não"), (r"\[(\w)\]", r"<\1>", "[a][b]")]
+    table = spark.createDataFrame(rules, "pattern string, replacement string, text string")
+    rule = regex.translate_regex_rule("pattern", "replacement")
+    got = table.select("text", rule.alias("r")).select(F.expr("regexp_replace(text, r.java_pattern, r.java_replacement)")).collect()
+    assert [r[0] for r in got] == [re.sub(p, new, old) for p, new, old in rules]

@@ -1,9 +1,14 @@
 """Lineage, audit and run-state jobs against plain-Python versions and laws."""
 
+import csv
+import io
 import json
 
 import pytest
 
+from quarry.operators import audit as A
+from quarry.operators import config_quality as C
+from quarry.operators import kpi as K
 from quarry.plans import pipeline as PP
 from quarry.plans import reports as RP
 from tests import brute
@@ -39,9 +44,43 @@ def test_json_diff_matches_python(spark, base):
     assert got == want
 
 
+def test_json_diff_reaches_any_depth(spark):
+    nested = lambda value, depth: value if not depth else {"k": nested(value, depth - 1), "same": [depth]}
+    rows = [("a", json.dumps(nested(1, 25)), json.dumps(nested("1", 25))), ("b", None, '{"x": {}, "y": {"z": null}}')] * 2
+    got = A.json_diff(spark.createDataFrame(rows, "audit_id string, old_value string, new_value string")).collect()
+    assert {tuple(r) for r in got} == {("a", ".".join("k" * 25), "CHANGED", "1", '"1"'), ("b", "y.z", "ADDED", None, "null")} and len(got) == 2
+
+
+def test_search_counts_each_event_once(spark):
+    rows = [("a1", "t1", "UPDATE"), ("a1", "t1", "UPDATE"), ("a2", "t1", "DELETE"), ("a3", "t2", "UPDATE")]
+    audit = spark.createDataFrame(rows, "audit_id string, tenant_id string, operation_type string").selectExpr(
+        "*", "'runs' entity_name", "'r' entity_id", "'x' performed_by", "timestamp '2026-01-01' performed_at", "'::1' source_ip", "'t' trace_id")
+    tenants = spark.createDataFrame([("t1", "One")], "tenant_id string, tenant_name string")
+    found = lambda **kw: {(r.audit_id, r.tenant_name, r.total) for r in A.audit_search(audit, tenants, **kw).collect()}
+    assert found() == {("a1", "One", 3), ("a2", "One", 3), ("a3", None, 3)}
+    assert found(tenant_id="t1", operation_type="update") == {("a1", "One", 1)}
+    assert found(limit=1, skip=2) == {("a3", None, 3)}
+
+
+def test_option_lists_keep_empty_ones(spark):
+    audit = spark.createDataFrame([("a", " ", "runs"), ("b", "ana", "files"), ("b", "ana", "files")], "audit_id string, performed_by string, entity_name string")
+    one = lambda name, value=None: spark.createDataFrame([(value,)], f"{name} string")
+    got = K.distinct_option_lists(audit, one("mapped_entity_type"), one("transformation_type", "TRIM"), one("standardization_type"))
+    assert {r.list_name: (r.options, r.n) for r in got.collect()} == {
+        "audit_actors": (["ana"], 1), "audit_entities": (["files", "runs"], 2), "staged_entity_types": ([], 0), "transformation_types": (["TRIM"], 1),
+        "standardization_types": ([], 0)}
+
+
+def test_lookup_export_keeps_blanks_around_keys(spark, tmp_path):
+    export = spark.createDataFrame([("T", "C", "COUNTRY", "ACTIVE", " us\t", 'say "hi" ')], "tenant_code string, rule_code string, standardization_type string, "
+                                   "status string, source_value string, standard_value string")
+    C.write_lookup_export(export, str(tmp_path / "out"))
+    text = "".join(p.read_text() for p in (tmp_path / "out").glob("*.csv"))
+    assert list(csv.reader(io.StringIO(text)))[1] == ["T", "C", "COUNTRY", "ACTIVE", " us\t", 'say "hi" ']
+
+
 def test_json_diff_of_snapshot_with_itself_is_empty(spark, base):
     from pyspark.sql import functions as F
-    from quarry.operators import audit as A
     from quarry.sources.tables import Tables
 
     audit = Tables(spark, base).audit_log.withColumn("old_value", F.col("new_value"))
