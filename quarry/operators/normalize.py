@@ -327,14 +327,14 @@ def with_entity_type(staging: DataFrame, runs: DataFrame, sources: DataFrame,
 
 def attach_config(rows: DataFrame, groups: DataFrame, required: DataFrame | None,
                   by_entity: bool = True, mappings: DataFrame | None = None,
-                  canonical: DataFrame | None = None) -> DataFrame:
+                  canonical: DataFrame | None = None, how: str = "left") -> DataFrame:
     """Join rows to their config group (and required fields).  The config
     sides hold at most one row per mapping / canonical field, so they are
     broadcast when those tables are within the broadcast bound."""
     keys = ["tenant_id", "source_system_id"] + (["entity_type"] if by_entity else [])
     if mappings is not None:
         groups = broadcast_if_bounded(groups, mappings)
-    out = rows.join(groups, keys, "left")
+    out = rows.join(groups, keys, how)
     if required is not None:
         if canonical is not None:
             required = broadcast_if_bounded(required, canonical)
@@ -343,19 +343,19 @@ def attach_config(rows: DataFrame, groups: DataFrame, required: DataFrame | None
 
 
 def evaluated(rows: DataFrame, mappings: DataFrame, trules: DataFrame, srules: DataFrame,
-              canonical: DataFrame) -> DataFrame:
-    """Rows (with entity_type) joined to their config and evaluated."""
+              canonical: DataFrame, how: str = "left") -> DataFrame:
+    """Rows (with entity_type) joined to their config and evaluated; an inner join leaves out rows without mappings."""
     groups = config_groups(mappings, trules, srules, canonical, by_entity=True)
     return add_normalize_columns(attach_config(rows, groups, required_fields(canonical),
-                                               mappings=mappings, canonical=canonical))
+                                               mappings=mappings, canonical=canonical, how=how))
 
 
 def normalize_records(staging: DataFrame, runs: DataFrame, sources: DataFrame, mappings: DataFrame,
                       trules: DataFrame, srules: DataFrame, canonical: DataFrame) -> DataFrame:
-    """Outcome of a normalization pass for every READY_FOR_MAPPING row with an entity type."""
+    """Outcome of a normalization pass for every READY_FOR_MAPPING row with an entity type and active mappings."""
     rows = (with_entity_type(staging.filter(F.col("state") == READY_FOR_MAPPING), runs, sources)
             .filter(F.col("entity_type").isNotNull()))
-    return evaluated(rows, mappings, trules, srules, canonical)
+    return evaluated(rows, mappings, trules, srules, canonical, how="inner")
 
 
 def outcome_view(ev: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def land_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landing_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return LD.landing_quality_report(t.file_uploads, t.ingestion_runs, t.raw_records)
+    return LD.landing_quality_report(t.file_uploads, t.ingestion_runs, t.raw_records, LD.parse_once(t.file_uploads))
 
 
 def landing_issue_list(spark: SparkSession, base_dir: str) -> DataFrame:

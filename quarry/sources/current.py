@@ -43,6 +43,21 @@ class CurrentTables(Tables):
             rows = rows.join(deleted.select("run_id"), "run_id", "left_anti")
         return rows
 
+    @property
+    def file_uploads(self) -> DataFrame:
+        files, deleted = self.__getattr__("file_uploads"), self.store.read("deleted_files")
+        return files if deleted is None else files.join(deleted.select("file_id"), "file_id", "left_anti").select(files.columns)
+
+    @property
+    def raw_records(self) -> DataFrame:
+        """Rows of deleted files stay, without their link to the file."""
+        rows, deleted = self.__getattr__("raw_records"), self.store.read("deleted_files")
+        if deleted is None:
+            return rows
+        gone = deleted.select(F.col("file_id").alias("gone_id"))
+        return rows.join(gone, F.col("file_id") == F.col("gone_id"), "left").select(
+            *(F.when(F.col("gone_id").isNull(), F.col(c)).alias(c) if c == "file_id" else F.col(c) for c in rows.columns))
+
     @property
     def ingestion_runs(self) -> DataFrame:
         runs = self.__getattr__("ingestion_runs")
@@ -51,6 +66,8 @@ class CurrentTables(Tables):
             place = F.array_position(F.array(*[F.lit(s) for s in RUN_STATES]), F.col("state"))
             runs = with_newest(runs, events.withColumnRenamed("reason", "error_message"), "run_id",
                                F.struct("changed_at", place), ["state", "error_message"])
+            ended = events.filter(F.col("state").isin("COMPLETED", "FAILED")).withColumnRenamed("changed_at", "completed_at")
+            runs = with_newest(runs, ended, "run_id", F.col("completed_at"), ["completed_at"])
         if counts is not None:
             runs = with_newest(runs, counts, "run_id", F.col("record_count"), ["file_count", "record_count"])
         return runs

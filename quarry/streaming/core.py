@@ -25,6 +25,7 @@ from quarry.session import checkpoint_dir
 
 # Partition column of epoch folders (a leading underscore would hide the folders).
 EPOCH_COL = "sink_epoch"
+DAY_COL = "sink_day"
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
@@ -64,6 +65,28 @@ def epoch_writer(out_path: str):
     return write
 
 
+def new_rows_writer(out_path: str, key: str, event_time: str):
+    """foreachBatch function: write the batch's rows whose key no earlier epoch has, replay-safe.
+
+    Repeats of a row share its event time, so only the stored rows of the batch's own days are compared, however old they are."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.dropDuplicates([key]).withColumn(DAY_COL, F.to_date(event_time)).persist()
+        try:
+            days = [r[0] for r in rows.select(DAY_COL).distinct().collect()]
+            stored = read_epochs(batch.sparkSession, out_path, rows.schema).filter((F.col(EPOCH_COL) < epoch_id) & F.col(DAY_COL).isin(days))
+            new = rows.join(stored.select(key), key, "left_anti").select(rows.columns)
+            new.write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{out_path}/{EPOCH_COL}={epoch_id}")
+        finally:
+            rows.unpersist()
+    return write
+
+
+def start_stream(df: DataFrame, writer, checkpoint: str, available_now: bool = True, processing_time: str = "30 seconds") -> StreamingQuery:
+    """Run a stream into a foreachBatch function."""
+    w = df.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)).start()
+
+
 def read_epochs(spark: SparkSession, out_path: str, schema) -> DataFrame:
     """All epoch folders of a sink (an empty table when nothing was written)."""
     try:
