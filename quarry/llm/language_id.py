@@ -36,6 +36,7 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 
 FEATURES = 4096
 SAMPLE_PER_LANGUAGE = 400
+HASHES = 2**62
 UNKNOWN = "und"
 
 _LETTER = np.zeros(256, bool)
@@ -81,6 +82,11 @@ def linear_machine(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndar
     return w
 
 
+def hash_limit(rows: int, wanted: int) -> int:
+    """Below this hash lie about ``wanted`` of ``rows`` rows; HASHES is so large that this holds for any table."""
+    return HASHES * min(wanted, rows) // max(rows, 1)
+
+
 def fit(texts: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> dict:
     """Fit on ``texts`` (doc_id, text, lang): at most about ``sample_per_language`` whole documents per language,
     chosen by hash of doc_id.  Without labelled rows the model knows no language."""
@@ -89,9 +95,8 @@ def fit(texts: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> dic
     langs = sorted(counts)
     if not langs:
         return {"langs": [], "families": [], "machines": np.zeros((0, FEATURES + 1), np.float32), "pairs": []}
-    buckets = 1 << 20
-    limit = F.create_map(*(F.lit(v) for lang in langs for v in (lang, int(buckets * min(1.0, sample_per_language / counts[lang])))))
-    sample = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(buckets)) < limit[F.col("lang")])
+    limit = F.create_map(*(F.lit(v) for lang in langs for v in (lang, hash_limit(counts[lang], sample_per_language))))
+    sample = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(HASHES)) < limit[F.col("lang")])
 
     def features(batch, data, offsets):
         rows = [r.tobytes() for r in letter_frequencies(data, offsets)]

@@ -182,3 +182,9 @@ def test_empty_tables(spark, empty):
     for out in (line_dedup.deduplicate_lines(empty), quality_rules.quality_verdicts(empty, labels), source_mixing.mixing_plan(empty),
                 packing.pack_pieces(packing.token_pieces(empty, TOKENIZER)), language_id.identify(empty, F.lit(True))):
         assert out.count() == 0
+
+
+def test_sample_of_a_language_keeps_its_size_in_large_tables():
+    for rows in (1, 300, 10_000, 500_000_000, 10_000_000_000):
+        expected = rows * language_id.hash_limit(rows, 400) / language_id.HASHES
+        assert abs(expected - min(rows, 400)) < 0.01
