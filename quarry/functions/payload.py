@@ -104,10 +104,13 @@ def flatten_rows_from_leaves(leaves: DataFrame, keep: list[str], levels: int) ->
     return done.unionByName(flatten_rows_from_leaves(again, keep, levels))
 
 
-def source_record_id(payload_text: Column, row_index: Column) -> Column:
-    """First non-blank value among the usual id keys, else 'row-<index>'."""
+def payload_record_id(payload_text: Column) -> Column:
+    """First non-blank value among the usual id keys, null without one."""
     m = text_map(payload_text)
-    candidates = [F.when(ustrip(m[k]) != "", m[k]) for k in
-                  ("id", "externalId", "external_id", "source_record_id", "recordId")]
-    return F.coalesce(*candidates,
+    return F.coalesce(*(F.when(ustrip(m[k]) != "", m[k]) for k in ("id", "externalId", "external_id", "source_record_id", "recordId")))
+
+
+def source_record_id(payload_text: Column, row_index: Column) -> Column:
+    """The payload's record id, else 'row-<index>'."""
+    return F.coalesce(payload_record_id(payload_text),
                       F.concat(F.lit("row-"), F.coalesce(row_index.cast("string"), F.lit("?"))))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.payload import source_record_id
+from quarry.functions.payload import payload_record_id, source_record_id
 from quarry.functions.text import NULL_LIKE_STAGING, is_null_like
 from quarry.operators import normalize as N
 from quarry.operators.lineage import dq_score, raw_origins
@@ -55,7 +55,24 @@ def canonical_versions(versions: DataFrame, mappings: DataFrame, trules: DataFra
     return ev.select("entity_id", "tenant_id", "source_system_id", "entity_type", "source_record_id",
                      "staging_id", "raw_record_id", "state", "created_at", "landed_at", "checksum_md5",
                      "entity_data", "run_id",
-                     F.col("__std_map").alias("canonical"), F.col("__ok").alias("valid"))
+                     F.col("__std_map").alias("canonical"), F.col("__ok").alias("valid"),
+                     (F.col("__n_mappings") > 0).alias("mapped"))
+
+
+def entity_versions(loads: DataFrame) -> DataFrame:
+    """Every version of every entity: its first load, and each that changed a key or value of its canonical payload.
+
+    Loads that were rejected, fail normalization or have no mappings don't count.  A load without a record id is an entity
+    of its own.  Payloads are compared by digest, so numbering moves only short rows."""
+    good = loads.filter((F.col("state") != "REJECTED") & F.col("valid") & F.col("mapped")).withColumn("source_record_id", payload_record_id(F.col("entity_data")))
+    own = F.array("tenant_id", "source_system_id", "entity_type", "source_record_id", F.when(F.col("source_record_id").isNull(), F.col("staging_id")))
+    rows = good.withColumn("entity_id", F.md5(F.to_json(own))).withColumn("digest", F.sha2(F.to_json(F.array_sort(F.map_entries("canonical"))), 256))
+    order = ["created_at", "staging_id"]
+    steps = sequence_within_groups(rows.select("entity_id", "digest", *order), ["entity_id"], order, carry=["digest"])
+    changed = steps.filter((F.col("seq") == 1) | (F.col("digest") != F.col("prev_digest"))).select("entity_id", *order)
+    numbers = sequence_within_groups(changed, ["entity_id"], order).select("staging_id", F.col("seq").cast("int").alias("version"))
+    return rows.join(numbers, "staging_id").select("staging_id", "entity_id", "tenant_id", "source_system_id", "entity_type", "source_record_id", "version",
+                                                   F.col("canonical").alias("canonical_payload"), F.col("created_at").alias("loaded_at"))
 
 
 def active_entities(versions: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from quarry.operators import entities as E
 from quarry.operators import graph as G
 from quarry.operators import resolution as RS
-from quarry.sources.tables import Tables
+from quarry.sources.stored import stored_once
+from quarry.sources.tables import Tables, table_path
 from quarry.streaming.core import all_epochs, run_to_end, start_append_stream, stream_table, work_dir
 
 
@@ -21,14 +22,22 @@ def _versions(t: Tables) -> DataFrame:
     return E.staged_versions(t.staging_entities, t.raw_records, t.ingestion_runs, t.source_systems)
 
 
+LOAD_INPUTS = ("staging_entities", "raw_records", "ingestion_runs", "source_systems", "field_mappings", "transformation_rules", "standardization_rules",
+               "canonical_fields")
+
+
 def _canonical(t: Tables, entity_type: str | None = None) -> DataFrame:
-    """Canonical versions, optionally of one entity type only (filtered before
-    the per-row evaluation, which a later filter could not reach)."""
-    versions = _versions(t)
-    if entity_type is not None:
-        versions = versions.filter(F.col("entity_type") == entity_type)
-    return E.canonical_versions(versions, t.field_mappings, t.transformation_rules,
-                                t.standardization_rules, t.canonical_fields)
+    """Every staged load with its canonical payload, optionally of one entity type.
+
+    All entity jobs read the same table, which the first of them writes; it is written anew once an input changes."""
+    loads = stored_once(t.spark, "entity-loads", [table_path(t.base_dir, name) for name in LOAD_INPUTS], lambda: E.canonical_versions(
+        _versions(t), t.field_mappings, t.transformation_rules, t.standardization_rules, t.canonical_fields))
+    return loads if entity_type is None else loads.filter(F.col("entity_type") == entity_type)
+
+
+def entity_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every master entity with its canonical payload and load time."""
+    return E.entity_versions(_canonical(Tables(spark, base_dir)))
 
 
 def active_entities(spark: SparkSession, base_dir: str) -> DataFrame:

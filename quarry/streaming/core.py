@@ -44,7 +44,12 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one job run under the cluster's shared checkpoint folder.
+    """A fresh folder for one job run under the cluster's shared checkpoint folder."""
+    return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder.
 
     On a cluster spark.checkpoint.dir must name shared storage; only a local
     session without that setting gets a private folder of its own."""
@@ -55,7 +60,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
         base = tempfile.mkdtemp(prefix="quarry-")
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
 
 
 def epoch_writer(out_path: str):

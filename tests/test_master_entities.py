@@ -7,10 +7,13 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators import entities as E
 from quarry.operators import timeline as TL
+from quarry.plans import entities as EP
 from quarry.plans import master_entities as MP
-from pyspark.sql import functions as F
+from quarry.sources.stored import stored_once
 
 DAY = date(2026, 1, 1)
 ATTRIBUTES = ("attribute_id string, entity_id string, attribute_name string, attribute_value string, effective_from date, effective_to date, "
@@ -151,3 +154,35 @@ def test_holdings_count_each_member_once(spark, graph_folder):
 def test_jobs_run_over_odd_rows(spark, odd):
     for job in (MP.attribute_history, MP.attribute_as_of, MP.attribute_drift_by_domain, MP.entity_signal_features, MP.relationship_pagerank):
         assert job(spark, odd).count() > 0
+
+
+def test_versions_follow_changes_of_the_canonical_payload(spark):
+    # Made-up loads: id, source record payload, canonical payload, state, valid, mapped; loaded a day apart unless given.
+    loads = [("l1", '{"id": 7}', {"name": "A"}, "READY_FOR_DQ", True, True), ("l2", '{"id": "7"}', {"name": "A"}, "READY_FOR_DQ", True, True),
+             ("l3", '{"id": " ", "recordId": "7"}', {"name": "B", "city": None}, "READY_FOR_MAPPING", True, True), ("l4", '{"id": 7}', {"name": "C"}, "REJECTED", True, True),
+             ("l5", '{"id": 7}', {"city": None, "name": "B"}, "READY_FOR_DQ", True, True), ("l6", '{"id": 7}', {"name": "B"}, "READY_FOR_DQ", True, True),
+             ("l7", '{"id": 7}', {"name": "D"}, "NORMALIZATION_FAILED", False, True), ("l8", '{"id": 7}', {}, "READY_FOR_DQ", True, False),
+             ("n1", "{}", {"name": "A"}, "READY_FOR_DQ", True, True), ("n2", "{}", {"name": "A"}, "READY_FOR_DQ", True, True)]
+    table = spark.createDataFrame([(i, d, c, s, v, m, "t", "s", "CUSTOMER", datetime(2026, 1, 1) + timedelta(k)) for k, (i, d, c, s, v, m) in enumerate(loads)],
+                                  "staging_id string, entity_data string, canonical map<string,string>, state string, valid boolean, mapped boolean, tenant_id string, "
+                                  "source_system_id string, entity_type string, created_at timestamp").repartition(4)
+    rows = E.entity_versions(table).collect()
+    assert {r.staging_id: (r.source_record_id, r.version) for r in rows} == {"l1": ("7", 1), "l3": ("7", 2), "l6": ("7", 3), "n1": (None, 1), "n2": (None, 1)}
+    assert len({r.entity_id for r in rows}) == 3 and len({r.entity_id for r in rows if r.source_record_id}) == 1
+
+
+def test_versions_are_stored_until_their_inputs_change(spark, tmp_path):
+    source, builds = str(tmp_path / "table.parquet"), []
+
+    def read():
+        return stored_once(spark, "test-table", [source], lambda: builds.append(1) or spark.read.parquet(source)).count()
+    spark.range(3).write.parquet(source)
+    assert (read(), read(), len(builds)) == (3, 3, 1)
+    spark.range(2).write.mode("append").parquet(source)
+    assert (read(), read(), len(builds)) == (5, 5, 2)
+
+
+def test_versions_of_odd_rows_have_unique_numbers(spark, odd):
+    rows = EP.entity_versions(spark, odd)
+    n, distinct = rows.agg(F.count("*"), F.countDistinct("entity_id", "version")).first()
+    assert n == distinct > 0
