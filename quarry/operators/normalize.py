@@ -24,7 +24,8 @@ from pyspark.sql.functions import pandas_udf
 from quarry.functions.dates import normalize_date, spark_date_pattern
 from quarry.functions.payload import is_string, parse_object, variant_text
 from quarry.functions.regex import translate_regex_rule
-from quarry.functions.text import phone_digits, remove_special_chars, title_case, ustrip
+from quarry.functions.rules import TEXT_RULES
+from quarry.functions.text import phone_digits, ustrip
 from quarry.functions.validate import value_is_valid
 from quarry.operators.joins import broadcast_if_bounded
 from quarry.operators.runs import entity_type_resolve
@@ -58,7 +59,7 @@ def compiled_rules(trules: DataFrame) -> DataFrame:
     (validated with both Python's and Java's compilers), date pattern."""
     cfg = parse_object(F.col("config_json"))
     r = (trules.filter(F.col("status") == "ACTIVE")
-               .select("rule_id", "tenant_id", F.upper("transformation_type").alias("type"), cfg.alias("cfg"))
+               .select("rule_id", "tenant_id", F.upper("transformation_type").alias("type"), cfg.alias("cfg"), F.col("config_json").alias("config"))
                .filter(F.col("cfg").isNotNull()))
     pat_v, rep_v, fmt_v = F.col("cfg")["pattern"], F.col("cfg")["replacement"], F.col("cfg")["output_format"]
     pattern = F.when(is_string(pat_v), F.variant_get(pat_v, "$", "string"))
@@ -71,7 +72,7 @@ def compiled_rules(trules: DataFrame) -> DataFrame:
     java_ok = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("tr.java_pattern")).isNotNull()
     fmt = F.when(is_string(fmt_v), F.variant_get(fmt_v, "$", "string"))
     return r.select(
-        "rule_id", "tenant_id", "type",
+        "rule_id", "tenant_id", "type", "config",
         F.coalesce(F.col("tr.py_ok") & F.col("tr.java_replacement").isNotNull() & java_ok,
                    F.lit(False)).alias("regex_ok"),
         F.col("tr.java_pattern").alias("java_pattern"),
@@ -104,7 +105,7 @@ def mapping_configs(mappings: DataFrame, trules: DataFrame, srules: DataFrame,
               .join(rules, ["rule_id", "tenant_id"], "inner")
               .groupBy("mapping_id")
               .agg(F.array_sort(F.collect_list(F.struct(
-                  "pos", "type", "regex_ok", "java_pattern", "java_replacement", "date_pattern"))).alias("rules")))
+                  "pos", "type", "config", "regex_ok", "java_pattern", "java_replacement", "date_pattern"))).alias("rules")))
     fields = (canonical.filter(F.col("status") == "ACTIVE")
               .select(F.col("field_id").alias("canonical_field_id"), F.col("tenant_id").alias("f_tenant"),
                       F.col("entity_type").alias("f_entity"), F.col("canonical_field_name").alias("target_name"),
@@ -122,7 +123,7 @@ def mapping_configs(mappings: DataFrame, trules: DataFrame, srules: DataFrame,
         fields["canonical_field_id"].isNotNull().alias("target_ok"),
         "target_name", "validation_type",
         F.coalesce("rules", F.array().cast(
-            "array<struct<pos:int,type:string,regex_ok:boolean,java_pattern:string,"
+            "array<struct<pos:int,type:string,config:string,regex_ok:boolean,java_pattern:string,"
             "java_replacement:string,date_pattern:string>>")).alias("rules"),
         F.col("lookup_entries").isNotNull().alias("has_lookup"), "lookup_entries", "lookup_exact")
 
@@ -169,19 +170,15 @@ def apply_rule(t: Column, s: Column, r: Column) -> tuple[Column, Column]:
     def string_only(expr: Column) -> Column:
         return F.when(s & t.isNotNull(), expr).otherwise(t)
 
-    new_t = (F.when(typ == "TRIM", string_only(ustrip(t)))
-              .when(typ == "UPPERCASE", string_only(F.upper(t)))
-              .when(typ == "LOWERCASE", string_only(F.lower(t)))
-              .when(typ == "TITLE_CASE", string_only(title_case(t)))
-              .when(typ == "REMOVE_SPECIAL_CHARS", string_only(remove_special_chars(t)))
-              .when(typ == "REGEX_REPLACE",
+    new_t = (F.when(typ == "REGEX_REPLACE",
                     F.when(s & t.isNotNull() & r["regex_ok"],
                            F.regexp_replace(t, r["java_pattern"], r["java_replacement"])).otherwise(t))
               .when(typ == "NORMALIZE_PHONE", F.when(_falsy(t, s), t).otherwise(phone_digits(t)))
               .when(typ == "NORMALIZE_DATE",
-                    F.when(s & ~_falsy(t, s), normalize_date(t, r["date_pattern"])).otherwise(t))
-              .when(typ == "NORMALIZE_COUNTRY", string_only(F.upper(ustrip(t))))
-              .otherwise(t))
+                    F.when(s & ~_falsy(t, s), normalize_date(t, r["date_pattern"])).otherwise(t)))
+    for name, build in TEXT_RULES.items():
+        new_t = new_t.when(typ == name, string_only(build(t, r["config"])))
+    new_t = new_t.otherwise(t)
     new_s = F.when((typ == "NORMALIZE_PHONE") & ~_falsy(t, s), F.lit(True)).otherwise(s)
     return new_t, new_s
 
