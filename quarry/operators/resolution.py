@@ -6,8 +6,8 @@ suffixes and word order removed), a sound-alike form of it, the e-mail, the
 tax id and the last ten phone digits.  Two records of a tenant link when they
 share a key and their names are alike too: a shared phone or mailbox alone does
 not make one party.  Under each key, records of one name link to the first of
-them (smallest id), and only the distinct names are compared, each with every
-other.  Clusters are the connected components of the links.
+them (smallest id), and only distinct names that also have a like word are
+compared.  Clusters are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from quarry.operators.graph import ensure_checkpoint_dir, connected_components
 LEGAL_WORDS = ("pvt", "private", "ltd", "limited", "llp", "llc", "inc", "co", "corp", "corporation",
                "company", "plc", "gmbh", "sa", "the", "and")
 MIN_KEY_LENGTH = 4
-# Edits allowed between the fingerprints of alike names, as a share of the longer one.
-NAME_EDITS = 0.25
 
 
 def name_tokens(name: Column) -> Column:
@@ -40,13 +38,29 @@ def name_soundalike(name: Column) -> Column:
     return F.array_join(F.array_sort(F.transform(name_tokens(name), lambda w: F.soundex(w))), " ")
 
 
+def words_alike(a: Column, b: Column) -> Column:
+    """Equal words, or longer ones without digits that differ by one edit, or by two if they also sound alike."""
+    edits, shorter = F.levenshtein(a, b), F.least(F.length(a), F.length(b))
+    spelled = ~F.concat(a, b).rlike(r"\d") & (((shorter >= 4) & (edits <= 1)) | ((shorter >= 6) & (edits <= 2) & (F.soundex(a) == F.soundex(b))))
+    return (a == b) | spelled
+
+
 def names_alike(a: Column, b: Column) -> Column:
-    """Whether two name fingerprints differ by few edits, or one has all words of the other
-    and two at least."""
-    edits = F.levenshtein(a, b) <= NAME_EDITS * F.greatest(F.length(a), F.length(b))
+    """Whether each word of the shorter name fingerprint has a like one in the other; one clearly different word decides
+    against it.  A single word is alike only to a single word."""
     x, y = F.split(a, " "), F.split(b, " ")
-    inside = (F.size(F.array_intersect(x, y)) == F.least(F.size(x), F.size(y))) & (F.least(F.size(x), F.size(y)) >= 2)
-    return edits | inside
+    within = lambda few, many: F.forall(few, lambda w: F.exists(many, lambda v: words_alike(w, v)))
+    enough = (F.size(x) == F.size(y)) | (F.least(F.size(x), F.size(y)) >= 2)
+    return enough & F.when(F.size(x) <= F.size(y), within(x, y)).otherwise(within(y, x))
+
+
+def word_keys(name_key: Column) -> Column:
+    """Keys of which like names share one: each word, the word without each of its letters, and its sound."""
+    def keys(word: Column) -> Column:
+        shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(F.substr(word, F.lit(1), i - 1), F.substr(word, i + 1)))
+        spelled = (F.length(word) >= 4) & ~word.rlike(r"\d")
+        return F.concat(F.array(word), F.when(spelled, F.concat(shorter, F.array(F.soundex(word)))).otherwise(F.array().cast("array<string>")))
+    return F.array_distinct(F.flatten(F.transform(F.split(name_key, " "), keys)))
 
 
 def _real(c: Column) -> Column:
@@ -78,9 +92,10 @@ def key_links(keys: DataFrame) -> DataFrame:
     names = keys.groupBy(*group, "name_key").agg(F.min("entity_id").alias("dst")).checkpoint()
     same = keys.join(names, [*group, "name_key"]).filter(F.col("entity_id") != F.col("dst")).withColumnRenamed("entity_id", "src")
     named = names.filter(F.col("name_key") != "")
-    others = named.withColumnsRenamed({"name_key": "other_name", "dst": "src"})
-    alike = named.join(others, group).filter((F.col("name_key") < F.col("other_name")) &
-                                             names_alike(F.col("name_key"), F.col("other_name")))
+    worded = named.withColumn("word_key", F.explode(word_keys(F.col("name_key"))))
+    others = worded.withColumnsRenamed({"name_key": "other_name", "dst": "src"})
+    alike = worded.join(others, [*group, "word_key"]).filter((F.col("name_key") < F.col("other_name")) &
+                                                             names_alike(F.col("name_key"), F.col("other_name"))).distinct()
     nameless = names.filter(F.col("name_key") == "").withColumnRenamed("dst", "src")
     joined = nameless.join(named.groupBy(*group).agg(F.min("dst").alias("dst")), group)
     columns = ["src", "dst", "key_kind"]

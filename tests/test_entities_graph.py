@@ -126,13 +126,14 @@ def test_match_clusters_link_spelling_variants(spark):
 def test_match_clusters_compare_all_names_under_a_key(spark):
     # Made-up customer records that share one phone number: id and name.
     names = {"a1": "Zenith Foods", "a2": "Acme Tools", "a3": "Acme Tool", "a4": "Zenith Food", "a5": None, "a6": "Borealis Shipping",
-             "a7": "Harbour Lights Hotel", "a8": "Lights Hotel"}
+             "a7": "Harbour Lights Hotel", "a8": "Lights Hotel", "b1": "Brightmoor Ceramics", "b2": "Brightmoor Chemicals", "b3": "Brigthmoor Ceramics Ltd",
+             "c1": "Depot 1001", "c2": "Depot 1002"}
     df = spark.createDataFrame([("t1", i, n, None, "9876543210", None) for i, n in names.items()],
                                "tenant_id string, entity_id string, customer_name string, primary_email string, "
                                "primary_phone string, gst_number string")
     got = {r.entity_id: (r.cluster_id, r.cluster_size, r.match_keys) for r in RS.match_clusters(df).collect()}
     assert {i: c[:2] for i, c in got.items()} == {"a1": ("a1", 3), "a4": ("a1", 3), "a5": ("a1", 3), "a2": ("a2", 2), "a3": ("a2", 2),
-                                                  "a7": ("a7", 2), "a8": ("a7", 2)}
+                                                  "a7": ("a7", 2), "a8": ("a7", 2), "b1": ("b1", 2), "b3": ("b1", 2)}
     assert all("PHONE" in c[2] for c in got.values())
 
 
