@@ -104,6 +104,15 @@ def flatten_rows_from_leaves(leaves: DataFrame, keep: list[str], levels: int) ->
     return done.unionByName(flatten_rows_from_leaves(again, keep, levels))
 
 
+def nested_text(c: Column, path: str) -> Column:
+    """The value that a dotted path leads to from key to key, as text; null where a key is missing or a step is no object."""
+    first, *rest = path.split(".")
+    value = parse_object(c)[first]
+    for key in rest:
+        value = F.from_json(F.when(is_object(value), F.to_json(value)), VARIANT_MAP)[key]
+    return variant_text(value)
+
+
 def payload_record_id(payload_text: Column) -> Column:
     """First non-blank value among the usual id keys, null without one."""
     m = text_map(payload_text)

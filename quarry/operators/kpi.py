@@ -126,3 +126,29 @@ def payload_drift_by_run(raw: DataFrame, runs: DataFrame, threshold: float = 0.2
     return out.select("source_system_id", "path", "run_id", "run_created_at", "rows", "filled",
                       F.round(share, 6).alias("filled_share"), F.round(baseline, 6).alias("baseline_share"),
                       F.coalesce(F.abs(share - baseline) > threshold, F.lit(False)).alias("drifted"))
+
+
+def backlog_by_day(raw: DataFrame, staging: DataFrame, errors: DataFrame) -> DataFrame:
+    """Rows that each stage had not passed on at the end of every day, per tenant.
+
+    A row counts from the day it was made to the day before it went on.  These starts and ends are summed by day first; the running
+    sum then sees only days."""
+    staged = staging.groupBy("raw_record_id").agg(F.min("created_at").alias("left_at"))
+    active = F.col("state") != "REJECTED"
+    waits = {"unstaged": raw.select("raw_record_id", "tenant_id", "created_at").join(staged, "raw_record_id", "left"),
+             "unnormalized": staging.filter(active).withColumn("left_at", F.col("normalized_at")),
+             "open_errors": errors.withColumn("left_at", F.col("resolved_at"))}
+    steps = None
+    for name, rows in waits.items():
+        begin, end = F.to_date("created_at"), F.to_date(F.greatest("created_at", "left_at"))
+        both = F.array(F.struct(begin.alias("day"), F.lit(1).alias("change")), F.struct(F.when(F.col("left_at").isNotNull(), end).alias("day"), F.lit(-1).alias("change")))
+        part = rows.select("tenant_id", F.inline(both)).groupBy("tenant_id", "day").agg(F.sum("change").alias("change")).withColumn("stage", F.lit(name))
+        steps = part if steps is None else steps.unionByName(part)
+    times = (raw.select("tenant_id", F.array("created_at").alias("at")).unionByName(staging.select("tenant_id", F.array("created_at", "normalized_at").alias("at")))
+                .unionByName(errors.select("tenant_id", F.array("created_at", "resolved_at").alias("at"))))
+    span = times.groupBy("tenant_id").agg(F.to_date(F.min(F.array_min("at"))).alias("first"), F.to_date(F.max(F.array_max("at"))).alias("last"))
+    days = span.select("tenant_id", F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.partitionBy("tenant_id").orderBy("day")
+    changes = steps.groupBy("tenant_id", "day").pivot("stage", list(waits)).agg(F.sum("change"))
+    return days.join(changes, ["tenant_id", "day"], "left").select(
+        "tenant_id", "day", *(F.sum(F.coalesce(name, F.lit(0))).over(so_far).cast("long").alias(name) for name in waits))

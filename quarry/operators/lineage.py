@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.metadata import decode_run_metadata_field
-from quarry.functions.payload import key_count, parse_object, source_record_id, variant_text
+from quarry.functions.payload import key_count, nested_text, parse_object, source_record_id, variant_text
 from quarry.functions.text import NULL_LIKE_STAGING, is_null_like, ustrip
 from quarry.operators.audit import clamp_page, dedup_audit
 
@@ -266,3 +266,18 @@ def referential_integrity_check(runs: DataFrame, files: DataFrame, raw: DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def landed_extract(raw: DataFrame, run_types: DataFrame, fields: list[str], **chosen: str | None) -> DataFrame:
+    """First-seen landed rows with the given payload fields.
+
+    ``chosen`` are values of tenant_id, run_id, source_system_id or entity_type that rows must have; None means all.  Whether a
+    row is a duplicate is judged over all of its tenant's rows, so of the other filters only the tenant applies before that."""
+    tenant = chosen.pop("tenant_id", None)
+    rows = _tenant_scope(raw, tenant)
+    first = raw_origins(rows).select(F.col("origin_raw_record_id").alias("raw_record_id"))
+    found = rows.join(run_types.select("run_id", "entity_type"), "run_id", "left")
+    for column, value in chosen.items():
+        found = found if value is None else found.filter(F.col(column) == value)
+    values = F.map_from_arrays(F.array(*(F.lit(p) for p in fields)), F.array(*(nested_text(F.col("raw_data"), p) for p in fields)))
+    return found.join(first, "raw_record_id", "left_semi").select("raw_record_id", "tenant_id", "run_id", "source_system_id", "entity_type", values.alias("fields"))

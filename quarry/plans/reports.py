@@ -173,3 +173,17 @@ def run_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def payload_drift_by_run(spark: SparkSession, base_dir: str, threshold: float = 0.2) -> DataFrame:
     t = Tables(spark, base_dir)
     return K.payload_drift_by_run(t.raw_records, t.ingestion_runs, threshold)
+
+
+def landed_extract(spark: SparkSession, base_dir: str, tenant_id: str = "platform", run_id: str | None = None, source_system_id: str | None = None,
+                   entity_type: str | None = None, fields: tuple[str, ...] = ("id", "createdOn", "address.city", "address.geo.lat")) -> DataFrame:
+    """Landed rows of the chosen runs, sources and entity types, without duplicates, with fields from any depth of the payload."""
+    t = Tables(spark, base_dir)
+    return L.landed_extract(t.raw_records, R.entity_type_resolve(t.ingestion_runs, t.source_systems), list(fields),
+                            tenant_id=tenant_id, run_id=run_id, source_system_id=source_system_id, entity_type=entity_type)
+
+
+def backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows waiting for staging, normalization or a correction at the end of every day."""
+    t = Tables(spark, base_dir)
+    return K.backlog_by_day(t.raw_records, t.staging_entities, t.mapping_errors)

@@ -9,6 +9,7 @@ import pytest
 from quarry.operators import audit as A
 from quarry.operators import config_quality as C
 from quarry.operators import kpi as K
+from quarry.operators import lineage as L
 from quarry.plans import pipeline as PP
 from quarry.plans import reports as RP
 from tests import brute
@@ -236,3 +237,17 @@ def test_jvm_checksum_on_made_up_edge_cases(spark):
         assert r.s == flat, r.d
         if flat:
             assert r.m == brute.canonical_md5(obj), r.d
+
+
+def test_extract_takes_first_seen_rows_and_nested_fields(spark):
+    deep = {"id": 7, "a.b": 1, "address": {"city": "Rom", "geo": {"lat": 1.5}}}
+    rows = [("w1", "t1", "r1", "s1", deep, 1), ("w2", "t1", "r2", "s1", deep, 2), ("w3", "t1", "r2", "s2", {"ID": 1, "address": "Rom"}, 3), ("w4", "t2", "r3", "s3", deep, 4)]
+    raw = spark.createDataFrame([(w, t, r, s, json.dumps(d), json.dumps(d), 0, at) for w, t, r, s, d, at in rows],
+                                "raw_record_id string, tenant_id string, run_id string, source_system_id string, raw_data string, checksum_md5 string, row_index int, created_at int")
+    types = spark.createDataFrame([("r1", "CUSTOMER"), ("r2", "PRODUCT")], "run_id string, entity_type string")
+
+    def extract(**chosen):
+        return {r.raw_record_id: r.fields for r in L.landed_extract(raw, types, ["id", "address.city", "address.geo", "address.geo.lat"], **chosen).collect()}
+    values = {"id": "7", "address.city": "Rom", "address.geo": '{"lat":1.5}', "address.geo.lat": "1.5"}
+    assert extract(tenant_id="platform") == {"w1": values, "w3": dict.fromkeys(values), "w4": values}
+    assert set(extract(tenant_id="t1", run_id="r2")) == {"w3"} and set(extract(source_system_id="s1", entity_type="CUSTOMER")) == {"w1"}

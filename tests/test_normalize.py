@@ -117,3 +117,31 @@ def test_run_stats_add_up(spark, base):
 def test_required_missing_consistent_with_payload(spark, base):
     for r in NP.required_fields_missing(spark, base).collect():
         assert r.missing == sorted(r.missing) and r.missing
+
+
+def test_impact_of_rule_changes(spark, tmp_path):
+    mappings, rules, lookups, canonical = config(spark, [("name", "name", ["lower"], None), ("mail", "email", ["upper"], None), ("country", "country", [], "countries")])
+    payloads = [{"name": "Ana", "mail": "a@b.example"}, {"name": "bo", "country": "in"}, {"name": "Cy", "country": "XX"}, {"name": "di", "mail": "a b@c.example"}]
+    tables = {"staging_entities": spark.createDataFrame([(f"g{i}", "t", "s", "r", json.dumps(p), "READY_FOR_DQ", "CUSTOMER") for i, p in enumerate(payloads)] +
+                                                        [("x", "t", "s", "r", "{}", "REJECTED", "CUSTOMER")],
+                                                        "staging_id string, tenant_id string, source_system_id string, run_id string, entity_data string, state string, mapped_entity_type string"),
+              "ingestion_runs": spark.createDataFrame([("r", "s", None)], "run_id string, source_system_id string, triggered_by string"),
+              "source_systems": spark.createDataFrame([("s", None)], "source_system_id string, config_json string"),
+              "field_mappings": mappings, "transformation_rules": rules, "standardization_rules": lookups, "canonical_fields": canonical}
+    # Made-up changes: an older one that no longer counts, a rule switched off, and a lookup that gets a new value.
+    off, on = '{"status": "INACTIVE"}', '{"status": "ACTIVE"}'
+    changes = [("a1", "transformation_rules", "upper", on, off, 1), ("a2", "transformation_rules", "upper", on, on, 2), ("a3", "transformation_rules", "lower", on, off, 1),
+               ("a4", "standardization_rules", "countries", json.dumps({"mappings_json": LOOKUPS["countries"]}), json.dumps({"mappings_json": {"IN": "Bharat"}}), 1), ("a5", "ingestion_runs", "upper", on, off, 9)]
+
+    def impact(name, changes):
+        tables["audit_log"] = spark.createDataFrame(changes, "audit_id string, entity_name string, entity_id string, old_value string, new_value string, day int").withColumn(
+            "performed_at", F.timestamp_seconds("day"))
+        for table, rows in tables.items():
+            rows.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        return [tuple(r) for r in NP.rule_change_impact(spark, f"{tmp_path}/{name}").collect()]
+    assert impact("changed", changes) == [("t", "s", "CUSTOMER", 4, 0, 0, 3)]
+    strict = json.dumps({"config_json": {"pattern": " ", "replacement": ""}})
+    loose = json.dumps({"config_json": {"pattern": "(", "replacement": ""}})
+    tables["field_mappings"] = config(spark, [("name", "name", [], None), ("mail", "email", ["swap"], None)])[0]
+    assert impact("failing", [("b", "transformation_rules", "swap", strict, loose, 1)]) == [("t", "s", "CUSTOMER", 4, 1, 0, 0)]
+    assert impact("same", changes[:0]) == [("t", "s", "CUSTOMER", 4, 0, 0, 0)]
