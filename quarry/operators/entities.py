@@ -188,10 +188,13 @@ def weighted_risk_score(cv: DataFrame, raw: DataFrame, weights: dict | None = No
     return out.withColumn("risk_category", cat)
 
 
-def drift_velocity(cv: DataFrame, threshold: float = 0.05) -> DataFrame:
+def drift_velocity(cv: DataFrame, threshold: float = 0.05, thresholds: dict[str, float] | None = None) -> DataFrame:
     """Per (tenant, entity type, attribute) and load day: drift score (share of
     re-loaded entities whose value changed), its change per day since the
-    previous load day, and a flag when the speed exceeds ``threshold``."""
+    previous load day, and a flag when the speed exceeds the attribute's own
+    threshold, or ``threshold`` if it has none."""
+    own = F.create_map(*(F.lit(x) for item in (thresholds or {}).items() for x in item)).cast("map<string,double>")
+    limit = F.coalesce(own[F.col("attribute_name")], F.lit(threshold))
     obs = attribute_observations(cv)
     seq = sequence_within_groups(obs, ["entity_id", "attribute_name"], ["observed_at", "staging_id"],
                                  carry=["attribute_value"])
@@ -207,8 +210,8 @@ def drift_velocity(cv: DataFrame, threshold: float = 0.05) -> DataFrame:
     velocity = (F.col("drift_score") - F.col("prev_score")) / F.greatest(F.datediff("day", "prev_day"), F.lit(1))
     return out.select("tenant_id", "entity_type", "attribute_name", "day", "compared", "changed",
                       F.round("drift_score", 6).alias("drift_score"), F.round(velocity, 6).alias("drift_velocity"),
-                      F.lit(threshold).alias("threshold"),
-                      F.coalesce(F.abs(velocity) > threshold, F.lit(False)).alias("above_threshold"))
+                      limit.alias("threshold"),
+                      F.coalesce(F.abs(velocity) > limit, F.lit(False)).alias("above_threshold"))
 
 
 def governance_score(cv: DataFrame, errors: DataFrame, sla_hours: float = SLA_HOURS,

@@ -22,6 +22,7 @@ from quarry.operators.graph import ensure_checkpoint_dir, connected_components
 LEGAL_WORDS = ("pvt", "private", "ltd", "limited", "llp", "llc", "inc", "co", "corp", "corporation",
                "company", "plc", "gmbh", "sa", "the", "and")
 MIN_KEY_LENGTH = 4
+STRONGEST_KEYS = ("TAX_ID", "EMAIL", "PHONE")
 
 
 def name_tokens(name: Column) -> Column:
@@ -87,17 +88,22 @@ def blocking_keys(records: DataFrame, name: str, email: str, phone: str, tax_id:
 def key_links(keys: DataFrame) -> DataFrame:
     """(src, dst, key_kind) links between records that share a key and have alike names.
 
-    A record without a name says nothing against the others, so the shared key decides: it joins the first named one."""
+    A record without a name says nothing against the others, so the shared key decides: it joins the first named one, or else the
+    first.  It does so under its strongest key alone, or a phone of one party and the mailbox of another would merge both."""
     group = ["tenant_id", "key_kind", "key"]
     names = keys.groupBy(*group, "name_key").agg(F.min("entity_id").alias("dst")).checkpoint()
-    same = keys.join(names, [*group, "name_key"]).filter(F.col("entity_id") != F.col("dst")).withColumnRenamed("entity_id", "src")
+    same = (keys.filter(F.col("name_key") != "").join(names, [*group, "name_key"]).filter(F.col("entity_id") != F.col("dst"))
+                .withColumnRenamed("entity_id", "src"))
     named = names.filter(F.col("name_key") != "")
     worded = named.withColumn("word_key", F.explode(word_keys(F.col("name_key"))))
     others = worded.withColumnsRenamed({"name_key": "other_name", "dst": "src"})
     alike = worded.join(others, [*group, "word_key"]).filter((F.col("name_key") < F.col("other_name")) &
                                                              names_alike(F.col("name_key"), F.col("other_name"))).distinct()
-    nameless = names.filter(F.col("name_key") == "").withColumnRenamed("dst", "src")
-    joined = nameless.join(named.groupBy(*group).agg(F.min("dst").alias("dst")), group)
+    strength = F.array_position(F.array(*(F.lit(k) for k in STRONGEST_KEYS)), F.col("key_kind"))
+    firsts = names.groupBy(*group).agg(F.min_by("dst", F.struct(F.col("name_key") == "", "dst")).alias("dst"))
+    joined = (keys.filter(F.col("name_key") == "").join(firsts, group).filter(F.col("entity_id") != F.col("dst"))
+                  .groupBy(F.col("entity_id").alias("src")).agg(F.min(F.struct(strength.alias("strength"), "key", "dst", "key_kind")).alias("link"))
+                  .select("src", "link.dst", "link.key_kind"))
     columns = ["src", "dst", "key_kind"]
     return same.select(*columns).unionByName(alike.select(*columns)).unionByName(joined.select(*columns))
 

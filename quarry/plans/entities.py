@@ -59,8 +59,12 @@ def weighted_risk_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.weighted_risk_score(_canonical(t), t.raw_records)
 
 
+# Change of the drift score in one day that names and identifiers may show; other attributes may change faster.
+VELOCITY_THRESHOLDS = {"customer_name": 0.01, "supplier_name": 0.01, "product_name": 0.01, "gst_number": 0.005, "product_code": 0.005}
+
+
 def drift_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.drift_velocity(_canonical(Tables(spark, base_dir)))
+    return E.drift_velocity(_canonical(Tables(spark, base_dir)), thresholds=VELOCITY_THRESHOLDS)
 
 
 def governance_score(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -137,6 +137,16 @@ def test_match_clusters_compare_all_names_under_a_key(spark):
     assert all("PHONE" in c[2] for c in got.values())
 
 
+def test_a_record_without_name_merges_no_parties(spark):
+    # Made-up customer records: id, name, e-mail, phone.  The nameless ones share keys with two parties.
+    recs = [("a1", "Ashgrove Industries", "desk@shared.example", None), ("b1", "Coralin Agro", None, "9876543210"), ("b2", "Coralin Agros", None, "9876543210"),
+            ("n1", None, "desk@shared.example", "9876543210"), ("n2", None, None, "9876543210"), ("n3", None, "other@lone.example", None), ("n4", " ", "other@lone.example", None)]
+    df = spark.createDataFrame([("t1", i, n, e, p, None) for i, n, e, p in recs], "tenant_id string, entity_id string, customer_name string, primary_email string, "
+                                                                                "primary_phone string, gst_number string")
+    got = {r.entity_id: r.cluster_id for r in RS.match_clusters(df).collect()}
+    assert got == {"a1": "a1", "n1": "a1", "b1": "b1", "b2": "b1", "n2": "b1", "n3": "n3", "n4": "n3"}
+
+
 def test_rank_follows_weights_and_dates(spark):
     # Made-up relationships: id, source, target, weight, from, to.
     rows = [("r1", "a", "b", 9.0, "2024-01-01", None), ("r1", "a", "b", 9.0, "2024-01-01", None),

@@ -186,3 +186,12 @@ def test_versions_of_odd_rows_have_unique_numbers(spark, odd):
     rows = EP.entity_versions(spark, odd)
     n, distinct = rows.agg(F.count("*"), F.countDistinct("entity_id", "version")).first()
     assert n == distinct > 0
+
+
+def test_drift_velocity_has_a_threshold_per_attribute(spark):
+    # Made-up loads of two entities on three days: one of two names changes on the third day.
+    loads = [("e1", 0, "A"), ("e2", 0, "B"), ("e1", 1, "A"), ("e2", 1, "B"), ("e1", 2, "X"), ("e2", 2, "B")]
+    table = spark.createDataFrame([(e, "t", "CUSTOMER", f"g{i}", datetime(2026, 1, 1) + timedelta(d), {"name": v, "city": v}) for i, (e, d, v) in enumerate(loads)],
+                                  "entity_id string, tenant_id string, entity_type string, staging_id string, created_at timestamp, canonical map<string,string>")
+    got = {(r.attribute_name, r.day.day): (r.drift_score, r.drift_velocity, r.threshold, r.above_threshold) for r in E.drift_velocity(table, 0.4, {"city": 0.6}).collect()}
+    assert got == {("name", 2): (0, None, 0.4, False), ("name", 3): (0.5, 0.5, 0.4, True), ("city", 2): (0, None, 0.6, False), ("city", 3): (0.5, 0.5, 0.6, False)}
