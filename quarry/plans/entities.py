@@ -26,12 +26,15 @@ LOAD_INPUTS = ("staging_entities", "raw_records", "ingestion_runs", "source_syst
                "canonical_fields")
 
 
+def _canonical_loads(t: Tables) -> DataFrame:
+    return E.canonical_versions(_versions(t), t.field_mappings, t.transformation_rules, t.standardization_rules, t.canonical_fields)
+
+
 def _canonical(t: Tables, entity_type: str | None = None) -> DataFrame:
     """Every staged load with its canonical payload, optionally of one entity type.
 
     All entity jobs read the same table, which the first of them writes; it is written anew once an input changes."""
-    loads = stored_once(t.spark, "entity-loads", [table_path(t.base_dir, name) for name in LOAD_INPUTS], lambda: E.canonical_versions(
-        _versions(t), t.field_mappings, t.transformation_rules, t.standardization_rules, t.canonical_fields))
+    loads = stored_once(t.spark, "entity-loads", [table_path(t.base_dir, name) for name in LOAD_INPUTS], lambda: _canonical_loads(t))
     return loads if entity_type is None else loads.filter(F.col("entity_type") == entity_type)
 
 
@@ -40,6 +43,11 @@ def entity_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.entity_versions(_canonical(Tables(spark, base_dir)))
 
 
+def current_versions(t: Tables) -> DataFrame:
+    """Like ``entity_versions``, of tables that jobs have added to; nothing is stored."""
+    return E.entity_versions(_canonical_loads(t))
+
+
 def active_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.active_entities(_versions(Tables(spark, base_dir)))
 

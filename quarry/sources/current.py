@@ -27,6 +27,17 @@ def with_newest(rows: DataFrame, changes: DataFrame, key: str, order: Column, co
         for c in rows.columns])
 
 
+def with_survivors(rows: DataFrame, merged: DataFrame | None, *columns: str) -> DataFrame:
+    """``rows`` with the survivor in place of each merged entity in ``columns``."""
+    if merged is None:
+        return rows
+    for column in columns:
+        to = merged.select(F.col("entity_id").alias("__merged"), F.col("survivor_id").alias("__survivor"))
+        rows = rows.join(to, F.col(column) == F.col("__merged"), "left").select(
+            *(F.coalesce("__survivor", c).alias(c) if c == column else c for c in rows.columns))
+    return rows
+
+
 class CurrentTables(Tables):
     """Like ``Tables``, over a base folder and the store that jobs write to."""
 
@@ -89,3 +100,36 @@ class CurrentTables(Tables):
             return rows
         return with_newest(rows, updates, "error_id", F.col("retried_at"),
                            ["status", "resolved_at", "resolved_by", "error_message"])
+
+    def survivors(self) -> DataFrame | None:
+        """(entity_id, survivor_id) of every entity merged so far."""
+        merged = self.store.read("merged_entities")
+        return None if merged is None else merged.groupBy("entity_id").agg(F.max_by("survivor_id", "merged_at").alias("survivor_id"))
+
+    @property
+    def entity(self) -> DataFrame:
+        rows, changes, merged = self.__getattr__("entity"), self.store.read("entity_changes"), self.survivors()
+        if changes is not None:
+            rows = with_newest(rows, changes, "entity_id", F.col("updated_at"), ["version_number", "updated_at"])
+        if merged is None:
+            return rows
+        gone = merged.select("entity_id", F.lit(True).alias("__gone"))
+        changed = {"is_deleted": F.col("is_deleted") | F.col("__gone").isNotNull(),
+                   "parent_entity_id": F.when(F.col("parent_entity_id") != F.col("entity_id"), F.col("parent_entity_id"))}
+        return with_survivors(rows, merged, "parent_entity_id").join(gone, "entity_id", "left").select(
+            *(changed[c].alias(c) if c in changed else c for c in rows.columns))
+
+    @property
+    def entity_attribute(self) -> DataFrame:
+        rows, ended = self.__getattr__("entity_attribute"), self.store.read("ended_attributes")
+        if ended is not None:
+            rows = rows.join(ended, "attribute_id", "left").select(*(F.coalesce(c, "ended_on").alias(c) if c == "effective_to" else c for c in rows.columns))
+        return with_survivors(rows, self.survivors(), "entity_id")
+
+    @property
+    def entity_signal(self) -> DataFrame:
+        return with_survivors(self.__getattr__("entity_signal"), self.survivors(), "entity_id")
+
+    @property
+    def entity_relationship(self) -> DataFrame:
+        return with_survivors(self.__getattr__("entity_relationship"), self.survivors(), "source_entity_id", "target_entity_id")
