@@ -11,13 +11,14 @@ from quarry.llm.context_mixing import log_probabilities
 from quarry.llm.jaccard_join import similar_documents
 from quarry.llm.language_id import identify
 from quarry.llm.line_dedup import deduplicate_lines
+from quarry.llm.packed_shuffle import partitions
 from quarry.llm.packing import pack_pieces, token_pieces
 from quarry.llm.pivot_search import largest_products
 from quarry.llm.quality_rules import quality_verdicts
 from quarry.llm.repeat_removal import without_repeats
 from quarry.llm.source_divergence import source_divergence
 from quarry.llm.source_mixing import mixing_plan
-from quarry.llm.token_baseline import unigram_scores
+from quarry.llm.token_baseline import count_tokens, unigram_scores
 from quarry.llm.vector_codes import vector_codes
 from quarry.llm.vector_duplicates import near_duplicates
 from quarry.sources.tables import read_table
@@ -77,8 +78,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under the mixing model and under unigram counts, learned from six sevenths."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     key, learn_from = F.xxhash64("doc_id", "text"), id_remainder(7) != 2
-    base = unigram_scores(docs, key, learn_from)
-    scored = log_probabilities(docs.withColumn("text_key", key), learn_from).select("row.doc_id", "row.text_key", "score", "n_bytes", "bits_per_byte")
+    counts = count_tokens(docs.filter(learn_from), partitions(docs))
+    base = unigram_scores(docs, key, learn_from, counts)
+    scored = log_probabilities(docs.withColumn("text_key", key), learn_from, counts).select("row.doc_id", "row.text_key", "score", "n_bytes", "bits_per_byte")
     return (scored.join(base, "text_key")
                   .select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
                           "n_bytes", "bits_per_byte"))
