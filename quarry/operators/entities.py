@@ -160,15 +160,13 @@ def weighted_risk_score(cv: DataFrame, raw: DataFrame, weights: dict | None = No
     w = dict(RISK_WEIGHTS, **(weights or {}))
     origins = raw_origins(raw.select("raw_record_id", "tenant_id", "run_id", "checksum_md5", "created_at",
                                      "row_index"))
-    j = cv.join(origins, ["tenant_id", "checksum_md5"], "left")
     n_fields = F.size(F.map_keys("canonical"))
     filled = F.size(F.filter(F.map_values("canonical"), lambda v: ~is_null_like(v, NULL_LIKE_STAGING)))
-    per_version = j.select(
-        "entity_id", "tenant_id", "entity_type", "created_at",
-        F.when(n_fields > 0, 1.0 - filled / n_fields).otherwise(F.lit(1.0)).alias("missing_ratio"),
-        (~F.col("valid")).cast("double").alias("invalid"),
-        F.coalesce(F.col("origin_raw_record_id") != F.col("raw_record_id"), F.lit(False)).cast("double")
-         .alias("duplicate"))
+    loads = cv.select("entity_id", "tenant_id", "entity_type", "created_at", "raw_record_id", "checksum_md5",
+                      F.when(n_fields > 0, 1.0 - filled / n_fields).otherwise(F.lit(1.0)).alias("missing_ratio"),
+                      (~F.col("valid")).cast("double").alias("invalid"))
+    per_version = loads.join(origins, ["tenant_id", "checksum_md5"], "left").withColumn(
+        "duplicate", F.coalesce(F.col("origin_raw_record_id") != F.col("raw_record_id"), F.lit(False)).cast("double"))
     agg = (per_version.groupBy("entity_id", "tenant_id", "entity_type")
            .agg(F.avg("missing_ratio").alias("c"), F.avg("invalid").alias("v"), F.avg("duplicate").alias("d"),
                 F.max("created_at").alias("last_loaded_at")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.rules import TEXT_RULES
 from quarry.operators import normalize as N
 from quarry.plans import normalization as NP
+from quarry.sources.tables import Tables
 
 # Made-up configuration: rules by id, lookups by id, canonical fields (name, required, validation), and mappings
 # (source field, target, rules, lookup).
@@ -145,3 +146,11 @@ def test_impact_of_rule_changes(spark, tmp_path):
     tables["field_mappings"] = config(spark, [("name", "name", [], None), ("mail", "email", ["swap"], None)])[0]
     assert impact("failing", [("b", "transformation_rules", "swap", strict, loose, 1)]) == [("t", "s", "CUSTOMER", 4, 1, 0, 0)]
     assert impact("same", changes[:0]) == [("t", "s", "CUSTOMER", 4, 0, 0, 0)]
+
+
+def test_rule_configuration_is_not_moved_with_the_rows(spark, small):
+    t = Tables(spark, small)
+    rows = N.with_entity_type(t.staging_entities, t.ingestion_runs, t.source_systems).filter(F.col("entity_type").isNotNull())
+    found = N.evaluated(rows, t.field_mappings, t.transformation_rules, t.standardization_rules, t.canonical_fields)
+    after_config, join, _ = found._jdf.queryExecution().executedPlan().toString().partition("HashJoin")
+    assert join and not any(step in after_config for step in ("Exchange", "Aggregate", "Sort "))
