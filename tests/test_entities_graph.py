@@ -38,6 +38,14 @@ def test_sequence_keeps_every_row_of_a_long_hot_group(spark):
     assert (n, right) == (2_000_000, 2_000_000)
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    edges = spark.createDataFrame([(f"{i:03d}", f"{i + 1:03d}") for i in range(100)], "src string, dst string")
+    kept, checkpoint = [], type(edges).checkpoint
+    monkeypatch.setattr(type(edges), "checkpoint", lambda df, *a: kept.append(1) or checkpoint(df, *a))
+    assert {(r.node_id, r.label) for r in G.connected_components(edges).collect()} == {(f"{i:03d}", "000") for i in range(101)}
+    assert len(kept) < 40
+
+
 def test_connected_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("g", "c"), ("h", "i"), ("i", "j"), ("j", "h")]
     got = {r.node_id: r.label for r in G.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
