@@ -94,6 +94,12 @@ def attribute_observations(cv: DataFrame) -> DataFrame:
                      F.explode("canonical").alias("attribute_name", "attribute_value"))
 
 
+def loaded_again(cv: DataFrame) -> DataFrame:
+    """The loads of entities that have more than one, the only ones that can show a change."""
+    again = cv.groupBy("entity_id").agg(F.count(F.lit(1)).alias("loads")).filter("loads > 1").select("entity_id")
+    return cv.join(again, "entity_id", "left_semi")
+
+
 def critical_attribute_coverage(cv: DataFrame, canonical: DataFrame) -> DataFrame:
     """Per (tenant, entity type) and critical (required) field: entities whose
     latest canonical payload carries a real value, out of all entities."""
@@ -193,7 +199,7 @@ def drift_velocity(cv: DataFrame, threshold: float = 0.05, thresholds: dict[str,
     threshold, or ``threshold`` if it has none."""
     own = F.create_map(*(F.lit(x) for item in (thresholds or {}).items() for x in item)).cast("map<string,double>")
     limit = F.coalesce(own[F.col("attribute_name")], F.lit(threshold))
-    obs = attribute_observations(cv)
+    obs = attribute_observations(loaded_again(cv))
     seq = sequence_within_groups(obs, ["entity_id", "attribute_name"], ["observed_at", "staging_id"],
                                  carry=["attribute_value"])
     again = F.col("seq") > 1

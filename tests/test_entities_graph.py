@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quarry.operators import entities as E
 from quarry.operators import graph as G
 from quarry.operators import resolution as RS
 from quarry.operators.sequence import group_sizes, sequence_within_groups
@@ -46,6 +47,11 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     assert len(kept) < 40
 
 
+def test_single_loads_are_left_out_of_the_drift_comparison(spark):
+    loads = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "entity_id string, staging_id int")
+    assert {r.staging_id for r in E.loaded_again(loads).collect()} == {1, 2}
+
+
 def test_connected_components_match_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("g", "c"), ("h", "i"), ("i", "j"), ("j", "h")]
     got = {r.node_id: r.label for r in G.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
