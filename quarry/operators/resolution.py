@@ -85,6 +85,12 @@ def blocking_keys(records: DataFrame, name: str, email: str, phone: str, tax_id:
                    .filter(F.col("key").isNotNull()))
 
 
+def of_several_names(named: DataFrame, group: list[str]) -> DataFrame:
+    """The rows whose key belongs to more than one name; only there is anything to compare."""
+    several = named.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*group)
+    return named.join(several, group, "left_semi")
+
+
 def key_links(keys: DataFrame) -> DataFrame:
     """(src, dst, key_kind) links between records that share a key and have alike names.
 
@@ -95,8 +101,7 @@ def key_links(keys: DataFrame) -> DataFrame:
     same = (keys.filter(F.col("name_key") != "").join(names, [*group, "name_key"]).filter(F.col("entity_id") != F.col("dst"))
                 .withColumnRenamed("entity_id", "src"))
     named = names.filter(F.col("name_key") != "")
-    several = named.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*group)
-    worded = named.join(several, group, "left_semi").withColumn("word_key", F.explode(word_keys(F.col("name_key"))))
+    worded = of_several_names(named, group).withColumn("word_key", F.explode(word_keys(F.col("name_key"))))
     others = worded.withColumnsRenamed({"name_key": "other_name", "dst": "src"})
     alike = worded.join(others, [*group, "word_key"]).filter((F.col("name_key") < F.col("other_name")) &
                                                              names_alike(F.col("name_key"), F.col("other_name"))).distinct()

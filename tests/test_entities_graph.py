@@ -47,6 +47,11 @@ def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     assert len(kept) < 40
 
 
+def test_names_are_compared_only_under_keys_of_several_names(spark):
+    named = spark.createDataFrame([("p1", "acme tool"), ("p1", "acme tools"), ("p2", "zenith")], "key string, name_key string")
+    assert {r.name_key for r in RS.of_several_names(named, ["key"]).collect()} == {"acme tool", "acme tools"}
+
+
 def test_single_loads_are_left_out_of_the_drift_comparison(spark):
     loads = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "entity_id string, staging_id int")
     assert {r.staging_id for r in E.loaded_again(loads).collect()} == {1, 2}
