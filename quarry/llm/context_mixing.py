@@ -19,16 +19,18 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.packed_shuffle import partitions
 from quarry.llm.storage import checkpointed
-from quarry.llm.text_arrays import LOWER, chunks, flat_ranges, owners, range_hasher, signed, words
-from quarry.llm.token_baseline import END_OF_TEXT, TokenCounts, add_up, count_tokens, look_up, rare_counts
+from quarry.llm.text_arrays import LOWER, chunks, flat_ranges, mix, owners, range_hasher, signed, words
+from quarry.llm.token_baseline import END_OF_TEXT, TokenCounts, count_tokens, look_up, rare_counts, records
 
 SEPARATOR, END = 32, 10  # neither byte occurs in a word
 SLOT_BITS = (20, 20, 21, 22)
@@ -38,11 +40,13 @@ DEPTHS = 12
 GATES = 9
 SURE = 24  # scaled log odds from which a prediction counts as a sure one
 RATE = 0.02
-SAMPLE_TEXTS = 300
-SAMPLE_SHARE = 0.05
+LEARN_BYTES = 1 << 18  # text that is learned from at once
+LIFT_STEPS = 50
 PRIOR = 0.35
 ODDS_SCALE = 16.0
+TRUST = np.array([[(o != 0) + (abs(o) >= SURE)] for o in np.arange(256).astype(np.uint8).view(np.int8).astype(int)], np.uint8).T * np.array([[1], [3]], np.uint8)
 RARE_WORD = np.dtype([("token", np.uint64), ("lift", np.float32)])
+RARE_LIFT = np.dtype([("token", np.uint64), ("own", np.uint32), ("lift", np.float64)])
 
 
 def model_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,14 +77,35 @@ class ByteCode:
         self.lengths = np.array([len(p) for p in paths])
         self.first = np.cumsum(self.lengths) - self.lengths
         steps = [s for p in paths for s in reversed(p)]
-        self.bits = np.array([b for _, b in steps], np.uint8)
-        spread = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, len(counts), dtype=np.uint32)
-        self.salts = spread[[n for n, _ in steps]]
+        self.bits = np.array([b for _, b in steps], np.int64)
+        self.places = np.array([n for n, _ in steps])
         self.depths = np.minimum(np.concatenate([np.arange(n) for n in self.lengths]), DEPTHS - 1)
 
+    def by_depth(self, stream: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+        """An order of the bytes, and for each depth the steps that its first bytes take there; all others have ended."""
+        lengths = self.lengths[stream]
+        order = np.argsort((255 - lengths).astype(np.uint8), kind="stable")
+        first, many = self.first[stream[order]], np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+        return order, ((depth, first[:n] + depth) for depth, n in enumerate(many.tolist()))
+
+
+_powers: list[np.ndarray] = []
+
+
+def powers(n: int) -> list[np.ndarray]:
+    """Powers 0..n of a hash base and of its inverse modulo 2**32."""
+    if not _powers or len(_powers[0]) <= n:
+        tables = [np.full(max(n, 2 * LEARN_BYTES) + 1, base, np.uint32) for base in (0x01000193, pow(0x01000193, -1, 2**32))]
+        for table in tables:
+            table[0] = 1
+        _powers[:] = [np.multiply.accumulate(table, dtype=np.uint32) for table in tables]
+    return _powers
+
 
 def contexts(stream: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """For each predictor, the hash of every byte's context.  Contexts don't reach into the text before."""
+    """For each predictor, the slot of every byte's context.  Contexts don't reach into the text before.
+
+    Its decisions lie in neighbouring slots, one for each tree node."""
     n = len(stream)
     back = np.zeros((5, n), np.uint32)
     begins = bounds[:-1]
@@ -95,12 +120,7 @@ def contexts(stream: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     recent = back[1] | back[2] << np.uint32(8)
     three = recent | back[3] << np.uint32(16)
     found = [recent | accent << np.uint32(16), three + np.uint32(0x51ED270B), three ^ back[4] << np.uint32(24)]
-    power = np.full(n + 1, 0x01000193, np.uint32)
-    power[0] = 1
-    power = np.multiply.accumulate(power, dtype=np.uint32)
-    down = np.full(n + 1, pow(0x01000193, -1, 2**32), np.uint32)
-    down[0] = 1
-    down = np.multiply.accumulate(down, dtype=np.uint32)
+    power, down = powers(n)
     total = np.zeros(n + 1, np.uint32)
     np.cumsum((stream.astype(np.uint32) + np.uint32(77)) * np.uint32(0x9E3779B1) * power[:n], out=total[1:], dtype=np.uint32)
     begin = np.zeros(n, np.int64)
@@ -108,7 +128,7 @@ def contexts(stream: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     begin[opens] = opens
     begin = np.maximum.accumulate(begin)
     found.append((total[:n] - total[begin]) * down[begin])
-    return [spread(h) for h in found]
+    return [(spread(h) & np.uint32((1 << width) - 1)).astype(np.int64) for h, width in zip(found, SLOT_BITS)]
 
 
 def spread(h: np.ndarray) -> np.ndarray:
@@ -118,64 +138,91 @@ def spread(h: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint32(13)
 
 
+def byte_counts(texts: DataFrame) -> np.ndarray:
+    """How often each byte is to be predicted in all ``texts``."""
+    def count(batches):
+        total = np.zeros(256, np.int64)
+        for _, data, offsets in chunks(batches, max_bytes=LEARN_BYTES):
+            total += np.bincount(model_bytes(data, offsets)[0], minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["cell", "amount"])
+    return cell_sums(texts.select("text").mapInArrow(count, "cell long, amount long"), 256)
+
+
+def cell_sums(cells: DataFrame, size: int) -> np.ndarray:
+    """The sums of (cell, amount) rows as an array of ``size`` cells."""
+    total = np.zeros(size)
+    for r in cells.groupBy("cell").agg(F.sum("amount").alias("amount")).collect():
+        total[r["cell"]] = r["amount"]
+    return total
+
+
 def count_decisions(code: ByteCode, texts: DataFrame) -> np.ndarray:
-    """Log odds of every slot of all predictors' tables, counted over all of ``texts``.
+    """Log odds of every slot of all predictors' tables: counted over the texts whose ``half`` is 0, over those whose half is 1, and over all.
 
-    Each task sends its counts in slices of the slots; their sums become one byte a slot, about five megabytes in all."""
+    Each task sends its counts in slices of the slots; their sums become one byte a slot, about eight megabytes for each of the three."""
     tables = [1 << b for b in SLOT_BITS]
+    cells = 2 * sum(tables) // SLICES
 
     def count(batches):
-        whole = np.zeros(2 * sum(tables), np.uint32)
-        totals = np.split(whole, np.cumsum([2 * t for t in tables])[:-1])
-        for _, data, offsets in chunks(batches):
-            stream, bounds = model_bytes(data, offsets)
-            lengths = code.lengths[stream]
-            step = flat_ranges(code.first[stream], lengths)
-            salts, bits = code.salts[step], code.bits[step]
-            for total, size, context in zip(totals, tables, contexts(stream, bounds)):
-                slot = (np.repeat(context, lengths) + salts) & np.uint32(size - 1)
-                np.add(total, np.bincount(slot * np.uint32(2) + bits, minlength=2 * size), out=total, casting="unsafe")
-        for number, part in enumerate(np.split(whole, SLICES)):
-            if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([part.tobytes()], pa.binary())], names=["slice", "counts"])
+        whole = np.zeros((2, 2 * sum(tables)), np.uint32)
+        for batch in batches:
+            for half in (0, 1):
+                totals = np.split(whole[half], np.cumsum([2 * t for t in tables])[:-1])
+                for _, data, offsets in chunks([batch.filter(pc.equal(batch.column(1), half))], max_bytes=LEARN_BYTES):
+                    stream, bounds = model_bytes(data, offsets)
+                    order, depths = code.by_depth(stream)
+                    cells_of = [2 * context[order] for context in contexts(stream, bounds)]
+                    for _, step in depths:
+                        own = 2 * code.places[step] + code.bits[step]
+                        for total, cell in zip(totals, cells_of):
+                            np.add.at(total, cell[:len(own)] ^ own, np.uint32(1))
+        for half in (0, 1):
+            for number, part in enumerate(np.split(whole[half], SLICES)):
+                if part.any():  # most counts are small, so their upper bytes take next to no room
+                    packed = pa.compress(np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([half], pa.int32()), pa.array([packed], pa.binary())], names=["slice", "half", "counts"])
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
-                sums[number] = sums[number] + own if number in sums else own
+            for number, half, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                planes = np.frombuffer(pa.decompress(counts.as_buffer(), 4 * cells, codec="zstd"), np.uint8).reshape(4, -1)
+                sums.setdefault(number, np.zeros((3, cells), np.int64))[[half, 2]] += np.ascontiguousarray(planes.T).view(np.uint32).ravel()
         for number, own in sums.items():
-            odds = np.log((own[1::2] + PRIOR) / (own[::2] + PRIOR)) * ODDS_SCALE
+            odds = np.log((own[:, 1::2] + PRIOR) / (own[:, ::2] + PRIOR)) * ODDS_SCALE
             odds = np.clip(np.rint(odds), -127, 127).astype(np.int8)
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([odds.tobytes()], pa.binary())], names=["slice", "odds"])
-    found = (texts.select("text").mapInArrow(count, "slice int, counts binary").repartition(SLICES, "slice")
+    found = (texts.select("text", "half").mapInArrow(count, "slice int, half int, counts binary").repartition(SLICES, "slice")
                   .mapInArrow(add, "slice int, odds binary").collect())
-    size = sum(tables) // SLICES
-    odds = np.zeros(sum(tables), np.int8)
+    odds = np.zeros((3, SLICES, cells // 2), np.int8)
     for r in found:
-        odds[r["slice"] * size:(r["slice"] + 1) * size] = np.frombuffer(r["odds"], np.int8)
-    return odds
+        odds[:, r["slice"]] = np.frombuffer(r["odds"], np.int8).reshape(3, -1)
+    return odds.reshape(3, -1)
+
+
+def inputs_at(odds: np.ndarray, slots: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The predictors' log odds at their slots, and a gate by how sure the two longest contexts are."""
+    inputs = gate = None
+    for i, (slot, base, width) in enumerate(zip(slots, np.cumsum([0, *(1 << b for b in SLOT_BITS)]), SLOT_BITS)):
+        found = odds[base:base + (1 << width)].take(slot)
+        if inputs is None:
+            inputs, gate = np.empty((len(found), len(SLOT_BITS)), np.float32), np.zeros(len(found), np.uint8)
+        inputs[:, i] = found
+        if i >= len(SLOT_BITS) - 2:
+            gate += TRUST[i - len(SLOT_BITS)].take(found.view(np.uint8))
+    inputs *= np.float32(1 / ODDS_SCALE)
+    return inputs, gate
 
 
 def decisions(code: ByteCode, odds: np.ndarray, stream: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, ...]:
     """For the bytes in ``order``: decisions per byte, and for each decision its bit, the predictors' log odds and its weight set.
 
-    The set follows from the place in the path and from how sure the two longest contexts are."""
+    The set follows from the place in the path and from the gate."""
     lengths = code.lengths[stream[order]]
     step = flat_ranges(code.first[stream[order]], lengths)
-    salts = code.salts[step]
-    inputs = np.empty((len(step), len(SLOT_BITS)), np.float32)
-    weight_set, base = code.depths[step].astype(np.int32) * GATES, 0
-    for i, (context, width) in enumerate(zip(contexts(stream, bounds), SLOT_BITS)):
-        slot = (np.repeat(context[order], lengths) + salts) & np.uint32((1 << width) - 1)
-        found = odds[base:base + (1 << width)].take(slot)
-        inputs[:, i] = found
-        if i >= len(SLOT_BITS) - 2:
-            weight_set += ((found != 0).astype(np.int32) + (np.abs(found) >= SURE)) * (3 if i == len(SLOT_BITS) - 1 else 1)
-        base += 1 << width
-    inputs *= np.float32(1 / ODDS_SCALE)
-    return lengths, code.bits[step].astype(np.float32), inputs, weight_set
+    own, place = np.repeat(order, lengths), code.places[step]
+    inputs, gate = inputs_at(odds, (context[own] ^ place for context in contexts(stream, bounds)))
+    return lengths, code.bits[step].astype(np.float32), inputs, code.depths[step] * GATES + gate
 
 
 def score_words(code: ByteCode, odds: np.ndarray, start: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,7 +249,7 @@ def score_words(code: ByteCode, odds: np.ndarray, start: np.ndarray, data: np.nd
         total[a:b] = z
         error = (bits[a:b] - 0.5 - 0.5 * np.tanh(0.5 * z)) * np.float32(RATE)
         rows[own] = (w + np.repeat(error, 4) * x).view(np.complex128)
-    loss = np.log1p(np.exp(-np.abs(total))) + np.maximum(0, np.where(bits > 0, -total, total))
+    loss = losses(total, bits)
     stops = (stream == SEPARATOR) | (stream == END)
     word = np.cumsum(stops) - stops
     return -np.bincount(np.repeat(word[order], lengths), loss, int(stops.sum())), np.repeat(np.arange(len(sizes)), sizes)[stops], sizes
@@ -235,60 +282,120 @@ class WordShares:
         lift = np.where(last, self.log_last, self.log_inner) - self.log_total - log_p
         return hashes, owners(first), look_up(*frequent, hashes), lift[(np.diff(first) > 0)[text]]
 
-    def fit(self, frequent: tuple[np.ndarray, np.ndarray], code: ByteCode, odds: np.ndarray, start: np.ndarray, sample: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Set ``known`` to what fits the sample best.  The sample's own occurrences don't count as training."""
-        found = [self.compare(frequent, data, offsets, *score_words(code, odds, start, data, offsets)[:2]) for data, offsets in sample]
-        if not found:
-            return
-        hashes, _, n, lift = (np.concatenate(part) for part in zip(*found))
-        names, own = add_up(hashes, np.ones(len(hashes)))
-        n = np.maximum(n - own[np.searchsorted(names, hashes)], 0)
-        lift = lift[n > 0] + np.log(n[n > 0])
+    def fit(self, words_at: np.ndarray, n_words: float) -> None:
+        """Set ``known`` to what fits best, from the number of words at each step of their log odds and of all words."""
+        odds = (np.arange(len(words_at)) - len(words_at) // 2) / LIFT_STEPS
         for _ in range(30):
-            by_count = 1 / (1 + np.exp(-np.clip(lift + self.log_odds(), -500, 500)))
-            self.known = float((by_count.sum() + 1) / (len(n) + 2))
+            by_count = 1 / (1 + np.exp(-np.clip(odds + self.log_odds(), -500, 500)))
+            self.known = float((by_count @ words_at + 1) / (n_words + 2))
 
     def log_odds(self) -> float:
         return float(np.log(self.known / (1 - self.known)))
 
 
-def first_weights(code: ByteCode, odds: np.ndarray, sample: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The weights of every set that fit the sample best, by Newton steps of a logistic regression."""
-    start = np.full((DEPTHS * GATES, len(SLOT_BITS)), 0.3)
-    found = []
-    for data, offsets in sample:
-        stream, bounds = model_bytes(data, offsets)
-        found.append(decisions(code, odds, stream, bounds, np.arange(len(stream)))[1:])
-    if found:
-        bits, inputs, weight_set = (np.concatenate(part) for part in zip(*found))
-        order = np.argsort(weight_set, kind="stable")
-        borders = np.searchsorted(weight_set[order], np.arange(len(start) + 1))
-        for i, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
-            x, y = inputs[order[a:b]].astype(float), bits[order[a:b]]
-            for _ in range(8):
-                p = 1 / (1 + np.exp(-np.clip(x @ start[i], -30, 30)))
-                slope = x.T @ (y - p) - 5 * (start[i] - 0.3)
-                start[i] += np.linalg.solve((x.T * (p * (1 - p))) @ x + 5 * np.eye(x.shape[1]), slope)
-    return start.astype(np.float32)
+class WeightFit:
+    """Weights of every set by a logistic regression that sees each decision once.
+
+    Every slice of text moves the weights by a Newton step, with the curvature of all slices so far.  Fits of several tasks add up."""
+
+    def __init__(self):
+        self.weights = np.full((DEPTHS * GATES, len(SLOT_BITS)), 0.3)
+        self.curve = np.tile(5 * np.eye(len(SLOT_BITS)), (len(self.weights), 1, 1))
+        self.seen = np.zeros(len(self.weights), bool)
+
+    def state(self) -> np.ndarray:
+        return np.append(self.curve, (self.curve @ self.weights[:, :, None]))
+
+    def learn(self, depth: int, bits: np.ndarray, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """Take in decisions of one depth, and return the loss of each under the new weights."""
+        rows, loss = inputs.view(np.complex128).ravel(), np.empty(len(bits), np.float32)
+        for g in range(GATES):
+            at, i = np.flatnonzero(gate == g), min(depth, DEPTHS - 1) * GATES + g
+            if not len(at):
+                continue
+            x, y, before, curve = rows.take(at).view(np.float32).reshape(-1, len(SLOT_BITS)), bits.take(at), self.weights[i].copy(), self.curve[i].copy()
+            for _ in range(1 if self.seen[i] else 4):  # the first slice starts far from the best weights
+                p = 0.5 + 0.5 * np.tanh(0.5 * (x @ self.weights[i].astype(np.float32)))
+                self.curve[i] = curve + (x.T * (p * (1 - p))) @ x
+                self.weights[i] += np.linalg.solve(self.curve[i], x.T @ (y - p) - curve @ (self.weights[i] - before))
+            self.seen[i] = True
+            loss[at] = losses(x @ self.weights[i].astype(np.float32), y)
+        return loss
+
+
+def losses(log_odds: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """What each decision costs, in natural units."""
+    wrong = log_odds * (1 - 2 * bits)
+    return np.log(1 + np.exp(-np.abs(wrong))) + np.maximum(0, wrong)
+
+
+def fit_mix(code: ByteCode, odds: np.ndarray, texts: DataFrame, tokens: TokenCounts) -> tuple[np.ndarray, WordShares]:
+    """First weights and word shares that fit all ``texts``, each predicted from the half that it isn't in.
+
+    Odds that had counted the text itself would make the weights trust long contexts too much; for the same reason a word's
+    occurrences in its own text are taken off its count."""
+    shares, frequent, any_rare = WordShares(tokens), tokens.frequent, tokens.often > 0
+    shared = texts.sparkSession.sparkContext.broadcast((code, odds[:2]))  # bounded by SLOT_BITS
+    size, n_lifts = len(WeightFit().state()), 80 * LIFT_STEPS + 1
+
+    def learn(batches):
+        code, odds = shared.value
+        fits, lifts, n_words = WeightFit(), np.zeros(n_lifts), 0
+        for batch in batches:
+            for half in (0, 1):
+                for _, data, offsets in chunks([batch.filter(pc.equal(batch.column(1), half))], max_bytes=LEARN_BYTES):
+                    stream, bounds = model_bytes(data, offsets)
+                    order, depths = code.by_depth(stream)
+                    slots, loss = [context[order] for context in contexts(stream, bounds)], np.zeros(len(stream))
+                    for depth, step in depths:
+                        place = code.places[step]
+                        found = inputs_at(odds[1 - half], (slot[:len(step)] ^ place for slot in slots))
+                        loss[:len(step)] += fits.learn(depth, code.bits[step].astype(np.float32), *found)
+                    stops = (stream == SEPARATOR) | (stream == END)
+                    log_p = -np.bincount((np.cumsum(stops) - stops)[order], loss, int(stops.sum()))
+                    hashes, of, n, lift = shares.compare(frequent.value, data, offsets, log_p, owners(bounds)[stops])
+                    _, at, own = np.unique(mix(hashes) + of.astype(np.uint64), return_inverse=True, return_counts=True)
+                    own, n_words = own[at], n_words + len(hashes)
+                    more = n > own
+                    lifts += np.bincount(lift_cell(lift[more] + np.log(n[more] - own[more])), minlength=n_lifts)
+                    rare = (n == 0) & any_rare
+                    if rare.any():
+                        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.float64()), pa.array([records(RARE_LIFT, hashes[rare], own[rare], lift[rare]).tobytes()], pa.binary())],
+                                                         names=["cell", "amount", "rare"])
+        sums = np.concatenate([fits.state() - WeightFit().state(), lifts, [n_words]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums), pa.nulls(len(sums), pa.binary())], names=["cell", "amount", "rare"])
+
+    def unpack(batches):
+        for batch in batches:
+            for r in batch.column(0):
+                found = np.frombuffer(r.as_buffer(), RARE_LIFT)
+                yield pa.RecordBatch.from_arrays([signed(found["token"].copy()), pa.array(found["own"].astype(np.int64)), pa.array(found["lift"].copy())], names=["token", "own", "lift"])
+    found = texts.select("text", "half").mapInArrow(learn, "cell long, amount double, rare binary")
+    if any_rare:
+        found = checkpointed(found)
+    sums = cell_sums(found.filter(F.col("cell").isNotNull()), size + n_lifts + 1)
+    state, lifts, n_words = WeightFit().state() + sums[:size], sums[size:-1], sums[-1]
+    if any_rare:
+        rare = found.select("rare").filter(F.col("rare").isNotNull()).mapInArrow(unpack, "token long, own long, lift double").join(rare_counts(tokens), "token").filter(F.col("n") > F.col("own"))
+        place = F.rint((F.col("lift") + F.log(F.col("n") - F.col("own"))) * LIFT_STEPS) + n_lifts // 2
+        lifts += cell_sums(rare.select(F.greatest(F.lit(0), F.least(F.lit(n_lifts - 1), place)).cast("long").alias("cell"), F.lit(1).alias("amount")), n_lifts)
+    shares.fit(lifts, n_words)
+    n = len(SLOT_BITS)
+    curve, pull = state[:DEPTHS * GATES * n * n].reshape(-1, n, n), state[DEPTHS * GATES * n * n:].reshape(-1, n, 1)
+    return np.linalg.solve(curve, pull)[:, :, 0].astype(np.float32), shares
+
+
+def lift_cell(odds: np.ndarray) -> np.ndarray:
+    """The step of log odds, from -40 to 40."""
+    return (np.rint(np.clip(odds, -40, 40) * LIFT_STEPS) + 40 * LIFT_STEPS).astype(np.int64)
 
 
 def fit(texts: DataFrame, tokens: TokenCounts) -> tuple[ByteCode, np.ndarray, np.ndarray, WordShares]:
-    """Byte code, odds, first weights and word shares from ``texts`` (doc_id, text) and the counts of their tokens.
-
-    About SAMPLE_TEXTS texts, and not more than SAMPLE_SHARE of all, chosen by hash of doc_id, give the code and the weights; all others are counted.
-    The weights must come from texts that were not counted, or they would trust long contexts too much."""
-    total = texts.count()
-    in_sample = F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 30)) < int((1 << 30) * min(SAMPLE_SHARE, SAMPLE_TEXTS / max(total, 1)))
-    sample = texts.filter(in_sample).select("text").toArrow().to_batches()
-    parts = [(data, offsets) for _, data, offsets in chunks(sample)]
-    counts = np.zeros(256, np.int64)
-    for data, offsets in parts:
-        counts += np.bincount(model_bytes(data, offsets)[0], minlength=256)
-    code = ByteCode(counts)
-    odds = count_decisions(code, texts.filter(~in_sample))
-    start, shares = first_weights(code, odds, parts), WordShares(tokens)
-    shares.fit(tokens.frequent.value, code, odds, start, parts)
-    return code, odds, start, shares
+    """Byte code, odds, first weights and word shares from all ``texts`` (doc_id, text) and the counts of their tokens."""
+    texts = texts.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(2)))
+    code = ByteCode(byte_counts(texts))
+    odds = count_decisions(code, texts)
+    return code, odds[2], *fit_mix(code, odds, texts, tokens)
 
 
 def log_probabilities(docs: DataFrame, learn_from: Column, counts: TokenCounts | None = None) -> DataFrame:
@@ -308,7 +415,7 @@ def log_probabilities(docs: DataFrame, learn_from: Column, counts: TokenCounts |
 
     def score(batches):
         code, odds, start, shares = model.value
-        for batch, data, offsets in chunks(batches, max_bytes=1 << 20):
+        for batch, data, offsets in chunks(batches, max_bytes=1 << 19):
             log_p, text, sizes = score_words(code, odds, start, data, offsets)
             hashes, of, n, lift = shares.compare(frequent.value, data, offsets, log_p, text)
             lift += shares.log_odds()

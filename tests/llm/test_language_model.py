@@ -68,8 +68,19 @@ def test_rare_words_count_like_frequent_ones(spark, monkeypatch):
     rows = [(i, " ".join(rng.choice(vocabulary, 40))) for i in range(300)] + [(300, None), (301, "unseen"), (301, "unseen")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "doc_id")
     train = F.col("doc_id") % 5 != 1
-    monkeypatch.setattr(context_mixing, "SAMPLE_TEXTS", 0)  # the same mix for both
     want = {r["row"]["doc_id"]: r["score"] for r in context_mixing.log_probabilities(docs, train).collect()}
     monkeypatch.setattr(token_baseline, "FREQUENT_TOKENS", 20)
     out = context_mixing.log_probabilities(docs, train).collect()
     assert len(out) == len(rows) and all(r["score"] == pytest.approx(want[r["row"]["doc_id"]]) for r in out)
+
+
+def test_the_model_learns_from_every_text(spark):
+    rows = [(i, f"{chr(97 + i % 26) * (i % 7 + 1)} Word{i} é" * (i % 5)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "doc_id")
+    tokens = token_baseline.count_tokens(docs, 3)
+    code, _, _, shares = context_mixing.fit(docs, tokens)
+    plain = Counter(b for _, text in rows for b in " ".join(WORD.findall(text)).lower().encode() + b"\n")
+    assert code.lengths.tolist() == context_mixing.ByteCode(np.array([plain[b] for b in range(256)])).lengths.tolist()
+    # One more half of the texts, of words that never come back, makes word counts count for less.
+    more = docs.union(spark.createDataFrame([(1000 + i, f"only{i * i}x once{i * 7}y" * 3) for i in range(400)], docs.schema))
+    assert context_mixing.fit(more, token_baseline.count_tokens(more, 3))[3].known < shares.known
