@@ -1,10 +1,12 @@
 """Operators over document texts, compared with plain-Python versions on small rows made up for the tests."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +125,22 @@ def test_mix_reaches_its_targets(spark, docs):
     assert mixed.columns == docs.columns
 
 
+def test_cached_runs_encode_like_whole_texts():
+    tokenizer = packing.WordTokenizer(TOKENIZER)
+    assert tokenizer.by_runs
+    rng = random.Random(5)
+    # Made-up texts of what may join or part tokens: contractions, marks, digits, control characters, other scripts, special tokens.
+    parts = ["'s", "'", "'LL", "don't", "H\u0331", "h\u0331", "I\u0307", "=\u0338", "A", "Stop", ".", "--", "7", "42", "é", "É", "e\u0301", "\x01", "\x1c", "\u00a0", "²", "中文", "слово", "ǅ", " ", "\n", "ß", "\u200d", "🙂"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(4000)] + ["", "a<|endoftext|>b A1", "<|ENDOFTEXT|>"]
+    for some in (texts[:-2], texts[-2:]):
+        data = np.frombuffer("".join(some).encode(), np.uint8)
+        ids, bounds = tokenizer(data, np.append(0, np.cumsum([len(t.encode()) for t in some])))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+    new = packing.WordTokenizer(TOKENIZER)
+    new(*(np.frombuffer(b"Stop, (stop) stop7 STOP. stop-stop", np.uint8), np.array([0, 34])))
+    assert len(new.hashes) == 7  # the run of letters is encoded once
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(TOKENIZER)
