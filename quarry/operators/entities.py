@@ -66,9 +66,10 @@ def entity_versions(loads: DataFrame) -> DataFrame:
     of its own.  Payloads are compared by digest, so numbering moves only short rows."""
     good = loads.filter((F.col("state") != "REJECTED") & F.col("valid") & F.col("mapped")).withColumn("source_record_id", payload_record_id(F.col("entity_data")))
     own = F.array("tenant_id", "source_system_id", "entity_type", "source_record_id", F.when(F.col("source_record_id").isNull(), F.col("staging_id")))
-    rows = good.withColumn("entity_id", F.md5(F.to_json(own))).withColumn("digest", F.sha2(F.to_json(F.array_sort(F.map_entries("canonical"))), 256))
+    rows = good.withColumn("entity_id", F.md5(F.to_json(own))).withColumn("digest", F.sha2(F.to_json(F.sort_array(F.map_entries("canonical"))), 256))
     order = ["created_at", "staging_id"]
-    steps = sequence_within_groups(rows.select("entity_id", "digest", *order), ["entity_id"], order, carry=["digest"])
+    loaded = rows.select("entity_id", "digest", *order).repartition("entity_id", F.to_date("created_at"))  # numbering reads it twice, from one shuffle
+    steps = sequence_within_groups(loaded, ["entity_id"], order, carry=["digest"])
     changed = steps.filter((F.col("seq") == 1) | (F.col("digest") != F.col("prev_digest"))).select("entity_id", *order)
     numbers = sequence_within_groups(changed, ["entity_id"], order).select("staging_id", F.col("seq").cast("int").alias("version"))
     return rows.join(numbers, "staging_id").select("staging_id", "entity_id", "tenant_id", "source_system_id", "entity_type", "source_record_id", "version",

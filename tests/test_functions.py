@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from quarry.functions import dates, metadata, patterns, regex, text, validate
+from quarry.functions.payload import payload_record_id
 from quarry.operators.runs import entity_type_resolve
 from tests import brute
 
@@ -152,3 +153,12 @@ def test_python_patterns_replace_alike_on_the_jvm(spark):
     rule = regex.translate_regex_rule("pattern", "replacement")
     got = table.select("text", rule.alias("r")).select(F.expr("regexp_replace(text, r.java_pattern, r.java_replacement)")).collect()
     assert [r[0] for r in got] == [re.sub(p, new, old) for p, new, old in rules]
+
+
+def test_record_id_is_found_in_one_pass_over_the_payload(spark):
+    # Made-up payloads, some of them broken on purpose.
+    want = {None: None, "": None, "[1]": None, "{}": None, '{"id": null}': None, '{"id": "a"': None, '{"id": "  ", "recordId": 5}': "5", '{"recordId": "r", "externalId": " x "}': " x ",
+            '{"id": {"a": 1}}': '{"a":1}', '{"id": true, "external_id": "e"}': "true"}
+    rows = spark.createDataFrame([(p,) for p in want], "payload string").select("payload", payload_record_id(F.col("payload")).alias("id"))
+    assert {r.payload: r.id for r in rows.collect()} == want
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
