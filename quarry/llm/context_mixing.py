@@ -1,7 +1,8 @@
 """Score texts with a language model that mixes several bit predictors.
 
 A text is its lower-cased words with single separators and one end.  Each byte
-is a path through a binary tree, so frequent bytes take few decisions.  Every
+is a path through a binary tree, which depends on the byte before, so bytes that
+often follow each other take few decisions.  Every
 predictor looks up the log odds of a decision under its own context: the last
 two bytes and the last one beyond ASCII, which hints at the language, the last
 three or four bytes, or the word so far.  The odds stand in hashed tables
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from quarry.llm.packed_shuffle import partitions
 from quarry.llm.storage import checkpointed
 from quarry.llm.text_arrays import LOWER, chunks, flat_ranges, mix, owners, range_hasher, signed, words
-from quarry.llm.token_baseline import END_OF_TEXT, TokenCounts, count_tokens, look_up, rare_counts, records
+from quarry.llm.token_baseline import END_OF_TEXT, CountTable, TokenCounts, count_tokens, rare_counts, records
 
 SEPARATOR, END = 32, 10  # neither byte occurs in a word
 SLOT_BITS = (20, 20, 21, 22)
@@ -40,11 +41,16 @@ DEPTHS = 12
 GATES = 9
 SURE = 24  # scaled log odds from which a prediction counts as a sure one
 RATE = 0.02
+MOST = np.float32(80)  # log odds against a step; more would overflow
 LEARN_BYTES = 1 << 18  # text that is learned from at once
 LIFT_STEPS = 50
 PRIOR = 0.35
 ODDS_SCALE = 16.0
-TRUST = np.array([[(o != 0) + (abs(o) >= SURE)] for o in np.arange(256).astype(np.uint8).view(np.int8).astype(int)], np.uint8).T * np.array([[1], [3]], np.uint8)
+BLOCK_BYTES = 1 << 14  # bytes whose odds are looked up together; small enough for a processor's cache
+STARTS = np.cumsum([0, *(1 << b for b in SLOT_BITS)])  # of each predictor's table, and the end of the last
+_trust = np.abs(np.arange(256).astype(np.uint8).view(np.int8).astype(int))
+_trust = ((_trust > 0) + (_trust >= SURE)).astype(np.uint8)
+TRUST = np.add.outer(3 * _trust, _trust).ravel()  # gate by the odds of the two longest contexts, as one little-endian number
 RARE_WORD = np.dtype([("token", np.uint64), ("lift", np.float32)])
 RARE_LIFT = np.dtype([("token", np.uint64), ("own", np.uint32), ("lift", np.float64)])
 
@@ -61,32 +67,60 @@ def model_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return out, bounds
 
 
+def huffman_paths(counts: np.ndarray) -> list[list[tuple[int, int]]]:
+    """For each byte its path of (tree node, bit) pairs in a Huffman code, from the byte to the root."""
+    heap = [(int(c) + 1, i, (i,)) for i, c in enumerate(counts)]
+    paths: list[list[tuple[int, int]]] = [[] for _ in counts]
+    heapq.heapify(heap)
+    for node in range(len(counts) - 1):
+        (a, _, low), (b, i, high) = heapq.heappop(heap), heapq.heappop(heap)
+        for bit, members in enumerate((low, high)):
+            for m in members:
+                paths[m].append((node, bit))
+        heapq.heappush(heap, (a + b, i, low + high))
+    return paths
+
+
 class ByteCode:
-    """A Huffman code: for each byte its path of (tree node, bit) pairs."""
-
-    def __init__(self, counts: np.ndarray):
-        heap = [(int(c) + 1, i, (i,)) for i, c in enumerate(counts)]
-        paths: list[list[tuple[int, int]]] = [[] for _ in counts]
-        heapq.heapify(heap)
-        for node in range(len(counts) - 1):
-            (a, _, low), (b, i, high) = heapq.heappop(heap), heapq.heappop(heap)
-            for bit, members in enumerate((low, high)):
-                for m in members:
-                    paths[m].append((node, bit))
-            heapq.heappush(heap, (a + b, i, low + high))
+    """Huffman codes: one for what follows each byte in ``pairs``, and one with ``lengths`` for what follows any other.
+
+    ``pairs`` has a row for each byte, with the counts of the bytes that follow it.  All predictors know the byte before,
+    so each of their contexts belongs to one code."""
+
+    def __init__(self, counts: np.ndarray, pairs: np.ndarray | None = None):
+        before = [] if pairs is None else np.flatnonzero(pairs.any(axis=1)).tolist()
+        paths = huffman_paths(counts)
         self.lengths = np.array([len(p) for p in paths])
-        self.first = np.cumsum(self.lengths) - self.lengths
+        self.row = np.zeros(256, np.int64)  # by the byte before: where its code starts in the row of all codes
+        for number, byte in enumerate(before, 1):
+            self.row[byte] = 256 * number
+            paths += huffman_paths(pairs[byte])
+        self.sizes = np.array([len(p) for p in paths])
+        self.first = np.cumsum(self.sizes) - self.sizes
         steps = [s for p in paths for s in reversed(p)]
-        self.bits = np.array([b for _, b in steps], np.int64)
-        self.places = np.array([n for n, _ in steps])
-        self.depths = np.minimum(np.concatenate([np.arange(n) for n in self.lengths]), DEPTHS - 1)
+        self.bits = np.array([b for _, b in steps], np.int32)
+        self.places = np.array([n for n, _ in steps], np.int32)
+        self.sets = np.minimum(np.concatenate([np.arange(n) for n in self.sizes]), DEPTHS - 1) * GATES
+        self.against = self.bits - 1  # all bits set where the odds of a step are against it
+
+    def symbols(self, stream: np.ndarray) -> np.ndarray:
+        """The place of every byte in the row of all codes."""
+        return self.row.take(bytes_before(stream)) + stream
 
-    def by_depth(self, stream: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]:
+    def by_depth(self, stream: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """An order of the bytes, and for each depth the steps that its first bytes take there; all others have ended."""
-        lengths = self.lengths[stream]
+        symbols = self.symbols(stream)
+        lengths = self.sizes.take(symbols)
         order = np.argsort((255 - lengths).astype(np.uint8), kind="stable")
-        first, many = self.first[stream[order]], np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-        return order, ((depth, first[:n] + depth) for depth, n in enumerate(many.tolist()))
+        first, many = self.first.take(symbols.take(order)), np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+        return order, [first[:n] + depth for depth, n in enumerate(many.tolist())]
+
+
+def bytes_before(stream: np.ndarray) -> np.ndarray:
+    """The byte before each one.  A text starts as if after a separator."""
+    before = np.append(np.uint8(SEPARATOR), stream[:-1])
+    before[before == END] = SEPARATOR
+    return before
 
 
 _powers: list[np.ndarray] = []
@@ -103,32 +137,28 @@ def powers(n: int) -> list[np.ndarray]:
 
 
 def contexts(stream: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """For each predictor, the slot of every byte's context.  Contexts don't reach into the text before.
+    """For each predictor, the slot of every byte's context in the row of all tables.  Contexts don't reach into the text before.
 
     Its decisions lie in neighbouring slots, one for each tree node."""
-    n = len(stream)
-    back = np.zeros((5, n), np.uint32)
-    begins = bounds[:-1]
-    for i in range(1, 5):
-        back[i, i:] = stream[:n - i]
-        for j in range(i):
-            at = begins + j
-            back[i, at[at < np.minimum(bounds[1:], n)]] = 0
-    last = np.maximum.accumulate(np.where(stream >= 0x80, np.arange(n), -1))
-    last = np.append(-1, last)[:n]
-    accent = np.where(last >= np.repeat(begins, np.diff(bounds)), stream[last], 0).astype(np.uint32)
-    recent = back[1] | back[2] << np.uint32(8)
-    three = recent | back[3] << np.uint32(16)
-    found = [recent | accent << np.uint32(16), three + np.uint32(0x51ED270B), three ^ back[4] << np.uint32(24)]
+    n, begins = len(stream), bounds[:-1]
+    padded = np.concatenate([np.zeros(4, np.uint8), stream])
+    four = np.ndarray(n, ">u4", padded, strides=(1,)).astype(np.uint32)  # the last four bytes, the last one lowest
+    for i in range(4):
+        at = begins + i
+        four[at[at < bounds[1:]]] &= np.uint32((1 << 8 * i) - 1)
+    beyond = np.flatnonzero(stream >= 0x80)
+    changes = np.append(beyond + 1, begins)  # where the last byte beyond ASCII becomes another one, or none
+    order = np.argsort(changes, kind="stable")
+    accent = np.repeat(np.append(stream[beyond], np.zeros(len(begins), np.uint8))[order], np.diff(changes[order], append=n).clip(0)).astype(np.uint32)
+    three = four & np.uint32(0xFFFFFF)
+    found = [four & np.uint32(0xFFFF) | accent << np.uint32(16), three + np.uint32(0x51ED270B), four]
     power, down = powers(n)
     total = np.zeros(n + 1, np.uint32)
     np.cumsum((stream.astype(np.uint32) + np.uint32(77)) * np.uint32(0x9E3779B1) * power[:n], out=total[1:], dtype=np.uint32)
-    begin = np.zeros(n, np.int64)
     opens = np.flatnonzero(np.append(True, (stream[:-1] == SEPARATOR) | (stream[:-1] == END)))
-    begin[opens] = opens
-    begin = np.maximum.accumulate(begin)
-    found.append((total[:n] - total[begin]) * down[begin])
-    return [(spread(h) & np.uint32((1 << width) - 1)).astype(np.int64) for h, width in zip(found, SLOT_BITS)]
+    lengths = np.diff(opens, append=n)
+    found.append((total[:n] - np.repeat(total[opens], lengths)) * np.repeat(down[opens], lengths))
+    return [(spread(h) & np.uint32((1 << width) - 1)).view(np.int32) + np.int32(start) for h, width, start in zip(found, SLOT_BITS, STARTS)]
 
 
 def spread(h: np.ndarray) -> np.ndarray:
@@ -138,14 +168,16 @@ def spread(h: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint32(13)
 
 
-def byte_counts(texts: DataFrame) -> np.ndarray:
-    """How often each byte is to be predicted in all ``texts``."""
+def pair_counts(texts: DataFrame) -> np.ndarray:
+    """How often each byte is to be predicted after each other one in all ``texts``."""
     def count(batches):
-        total = np.zeros(256, np.int64)
+        total = np.zeros(1 << 16, np.int64)
         for _, data, offsets in chunks(batches, max_bytes=LEARN_BYTES):
-            total += np.bincount(model_bytes(data, offsets)[0], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["cell", "amount"])
-    return cell_sums(texts.select("text").mapInArrow(count, "cell long, amount long"), 256)
+            stream = model_bytes(data, offsets)[0]
+            total += np.bincount(bytes_before(stream) * np.int64(256) + stream, minlength=len(total))
+        cell = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(total[cell])], names=["cell", "amount"])
+    return cell_sums(texts.select("text").mapInArrow(count, "cell long, amount long"), 1 << 16).reshape(256, 256)
 
 
 def cell_sums(cells: DataFrame, size: int) -> np.ndarray:
@@ -159,28 +191,26 @@ def cell_sums(cells: DataFrame, size: int) -> np.ndarray:
 def count_decisions(code: ByteCode, texts: DataFrame) -> np.ndarray:
     """Log odds of every slot of all predictors' tables: counted over the texts whose ``half`` is 0, over those whose half is 1, and over all.
 
-    Each task sends its counts in slices of the slots; their sums become one byte a slot, about eight megabytes for each of the three."""
-    tables = [1 << b for b in SLOT_BITS]
-    cells = 2 * sum(tables) // SLICES
-
-    def count(batches):
-        whole = np.zeros((2, 2 * sum(tables)), np.uint32)
-        for batch in batches:
-            for half in (0, 1):
-                totals = np.split(whole[half], np.cumsum([2 * t for t in tables])[:-1])
-                for _, data, offsets in chunks([batch.filter(pc.equal(batch.column(1), half))], max_bytes=LEARN_BYTES):
-                    stream, bounds = model_bytes(data, offsets)
-                    order, depths = code.by_depth(stream)
-                    cells_of = [2 * context[order] for context in contexts(stream, bounds)]
-                    for _, step in depths:
-                        own = 2 * code.places[step] + code.bits[step]
-                        for total, cell in zip(totals, cells_of):
-                            np.add.at(total, cell[:len(own)] ^ own, np.uint32(1))
-        for half in (0, 1):
-            for number, part in enumerate(np.split(whole[half], SLICES)):
+    A task counts texts of one half, in 67 MB, and sends its counts in slices of the slots; their sums become one byte a slot,
+    about eight megabytes for each of the three."""
+    cells = 2 * int(STARTS[-1]) // SLICES
+
+    def count(half):
+        def run(batches):
+            whole = np.zeros(SLICES * cells, np.uint32)
+            for _, data, offsets in chunks(batches, max_bytes=LEARN_BYTES):
+                stream, bounds = model_bytes(data, offsets)
+                order, depths = code.by_depth(stream)
+                own = [2 * code.places.take(step) + code.bits.take(step) for step in depths]
+                for context in contexts(stream, bounds):
+                    cell = 2 * context.take(order)
+                    for taken in own:
+                        np.add.at(whole, cell[:len(taken)] ^ taken, np.uint32(1))
+            for number, part in enumerate(np.split(whole, SLICES)):
                 if part.any():  # most counts are small, so their upper bytes take next to no room
                     packed = pa.compress(np.ascontiguousarray(part.view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
                     yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([half], pa.int32()), pa.array([packed], pa.binary())], names=["slice", "half", "counts"])
+        return texts.filter(F.col("half") == half).select("text").mapInArrow(run, "slice int, half int, counts binary")
 
     def add(batches):
         sums: dict[int, np.ndarray] = {}
@@ -192,39 +222,26 @@ def count_decisions(code: ByteCode, texts: DataFrame) -> np.ndarray:
             odds = np.log((own[:, 1::2] + PRIOR) / (own[:, ::2] + PRIOR)) * ODDS_SCALE
             odds = np.clip(np.rint(odds), -127, 127).astype(np.int8)
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([odds.tobytes()], pa.binary())], names=["slice", "odds"])
-    found = (texts.select("text", "half").mapInArrow(count, "slice int, half int, counts binary").repartition(SLICES, "slice")
-                  .mapInArrow(add, "slice int, odds binary").collect())
+    found = count(0).union(count(1)).repartition(SLICES, "slice").mapInArrow(add, "slice int, odds binary").collect()
     odds = np.zeros((3, SLICES, cells // 2), np.int8)
     for r in found:
         odds[:, r["slice"]] = np.frombuffer(r["odds"], np.int8).reshape(3, -1)
     return odds.reshape(3, -1)
 
 
-def inputs_at(odds: np.ndarray, slots: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The predictors' log odds at their slots, and a gate by how sure the two longest contexts are."""
-    inputs = gate = None
-    for i, (slot, base, width) in enumerate(zip(slots, np.cumsum([0, *(1 << b for b in SLOT_BITS)]), SLOT_BITS)):
-        found = odds[base:base + (1 << width)].take(slot)
-        if inputs is None:
-            inputs, gate = np.empty((len(found), len(SLOT_BITS)), np.float32), np.zeros(len(found), np.uint8)
-        inputs[:, i] = found
-        if i >= len(SLOT_BITS) - 2:
-            gate += TRUST[i - len(SLOT_BITS)].take(found.view(np.uint8))
-    inputs *= np.float32(1 / ODDS_SCALE)
+def inputs_at(code: ByteCode, odds: np.ndarray, slots: Iterable[np.ndarray], step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For steps of the code, the predictors' scaled log odds that each is taken, side by side, and a gate by how sure the two longest contexts are."""
+    inputs, place = np.empty((len(step), len(SLOT_BITS)), np.int8), code.places.take(step, mode="clip")
+    for i, slot in enumerate(slots):
+        inputs[:, i] = odds.take(slot ^ place, mode="clip")
+    gate = TRUST.take(inputs.view(np.uint16)[:, 1], mode="clip")
+    against = code.against.take(step, mode="clip").view(np.int8)
+    inputs = inputs.ravel()
+    inputs ^= against  # with the next line: changes the sign where all bits are set
+    inputs -= against
     return inputs, gate
 
 
-def decisions(code: ByteCode, odds: np.ndarray, stream: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For the bytes in ``order``: decisions per byte, and for each decision its bit, the predictors' log odds and its weight set.
-
-    The set follows from the place in the path and from the gate."""
-    lengths = code.lengths[stream[order]]
-    step = flat_ranges(code.first[stream[order]], lengths)
-    own, place = np.repeat(order, lengths), code.places[step]
-    inputs, gate = inputs_at(odds, (context[own] ^ place for context in contexts(stream, bounds)))
-    return lengths, code.bits[step].astype(np.float32), inputs, code.depths[step] * GATES + gate
-
-
 def score_words(code: ByteCode, odds: np.ndarray, start: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Natural log probability by its bytes and text number of every word with what ends it (of an empty text: its end), and the
     number of predicted bytes of each text.
@@ -235,24 +252,38 @@ def score_words(code: ByteCode, odds: np.ndarray, start: np.ndarray, data: np.nd
     time = ((np.arange(len(stream)) - np.repeat(bounds[:-1], sizes)) % SEGMENT).astype(np.uint16)
     segment = np.cumsum(time == 0) - 1
     order = np.argsort(time, kind="stable")
-    lengths, bits, inputs, weight_set = decisions(code, odds, stream, bounds, order)
-    at = np.repeat(segment[order] * len(start), lengths) + weight_set
-    weights = np.tile(start, (int(segment[-1]) + 1, 1))
+    slots, symbols, sets = [context.take(order) for context in contexts(stream, bounds)], code.symbols(stream).take(order), segment.take(order) * len(start)
+    weights = np.tile(start / np.float32(ODDS_SCALE), (int(segment[-1]) + 1, 1))
     rows = weights.view(np.complex128).ravel()  # the four weights of a decision as one item, which moves faster
-    total = np.empty(len(at), np.float32)
-    ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(np.bincount(time)))]
-    for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
-        x, own = inputs[a:b].ravel(), at[a:b]
-        w = rows.take(own).view(np.float32)
-        parts = w * x
-        z = parts[::4] + parts[1::4] + parts[2::4] + parts[3::4]
-        total[a:b] = z
-        error = (bits[a:b] - 0.5 - 0.5 * np.tanh(0.5 * z)) * np.float32(RATE)
-        rows[own] = (w + np.repeat(error, 4) * x).view(np.complex128)
-    loss = losses(total, bits)
+    loss, minus, rate = np.empty(len(stream)), np.full(len(SLOT_BITS), -1, np.float32), np.float32(RATE / ODDS_SCALE ** 2)
+    times = np.append(0, np.cumsum(np.bincount(time)))
+    cuts = np.flatnonzero(np.diff(times // BLOCK_BYTES, prepend=-1, append=-1))
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        block = slice(times[first], times[min(last, len(times) - 1)])
+        lengths = code.sizes.take(symbols[block])
+        step, own = flat_ranges(code.first.take(symbols[block]), lengths), np.repeat(np.arange(block.start, block.stop), lengths)
+        inputs, gate = inputs_at(code, odds, (slot.take(own, mode="clip") for slot in slots), step)
+        at, inverse = sets.take(own, mode="clip") + code.sets.take(step, mode="clip") + gate, np.empty(len(own), np.float32)
+        opens = np.append(0, np.cumsum(lengths))
+        ends = opens[times[first:last + 1] - block.start].tolist()
+        for a, b in zip(ends[:-1], ends[1:]):
+            x, now = inputs[4 * a:4 * b].astype(np.float32), at[a:b]
+            w = rows.take(now).view(np.float32)
+            z = (w * x).reshape(-1, 4) @ minus
+            np.exp(np.minimum(z, MOST, out=z), out=z)
+            z += 1
+            inverse[a:b] = z  # one by the chance of the step
+            z = rate - rate / z
+            change = np.empty((b - a, len(SLOT_BITS)), np.float32)
+            for i in range(len(SLOT_BITS)):
+                change[:, i] = z
+            x *= change.ravel()
+            w += x
+            rows[now] = w.view(np.complex128)
+        loss[block] = np.diff(np.append(0, np.cumsum(np.log(inverse), dtype=float))[opens])
     stops = (stream == SEPARATOR) | (stream == END)
     word = np.cumsum(stops) - stops
-    return -np.bincount(np.repeat(word[order], lengths), loss, int(stops.sum())), np.repeat(np.arange(len(sizes)), sizes)[stops], sizes
+    return -np.bincount(word[order], loss, int(stops.sum())), np.repeat(np.arange(len(sizes)), sizes)[stops], sizes
 
 
 def score_texts(code: ByteCode, odds: np.ndarray, start: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -267,20 +298,20 @@ class WordShares:
     ``known`` is the part of the counts in the mix."""
 
     def __init__(self, counts: TokenCounts):
-        texts = float(look_up(*counts.frequent.value, np.array([END_OF_TEXT]))[0])
+        texts = float(counts.frequent.value.look_up(np.array([END_OF_TEXT]))[0])
         self.log_total = np.log(max(counts.total - texts, 1.0))
         self.log_last = np.log((texts + 1) / (counts.total + 2))  # a word's chance to be the last of its text
         self.log_inner = np.log1p(-np.exp(self.log_last))
         self.known = 0.5
 
-    def compare(self, frequent: tuple[np.ndarray, np.ndarray], data: np.ndarray, offsets: np.ndarray, log_p: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    def compare(self, frequent: CountTable, data: np.ndarray, offsets: np.ndarray, log_p: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
         """Hash, text number and frequent count (or 0) of every word, and by how much one occurrence in training outweighs its bytes, as log odds."""
         low = LOWER[data]
         starts, ends, first = words(low, offsets)
         hashes = range_hasher(low)(starts, ends)
         last = np.append(text[1:] != text[:-1], True)
         lift = np.where(last, self.log_last, self.log_inner) - self.log_total - log_p
-        return hashes, owners(first), look_up(*frequent, hashes), lift[(np.diff(first) > 0)[text]]
+        return hashes, owners(first), frequent.look_up(hashes), lift[(np.diff(first) > 0)[text]]
 
     def fit(self, words_at: np.ndarray, n_words: float) -> None:
         """Set ``known`` to what fits best, from the number of words at each step of their log odds and of all words."""
@@ -306,29 +337,27 @@ class WeightFit:
     def state(self) -> np.ndarray:
         return np.append(self.curve, (self.curve @ self.weights[:, :, None]))
 
-    def learn(self, depth: int, bits: np.ndarray, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """Take in decisions of one depth, and return the loss of each under the new weights."""
-        rows, loss = inputs.view(np.complex128).ravel(), np.empty(len(bits), np.float32)
+    def learn(self, depth: int, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        """Take in the scaled odds of decisions of one depth, and return the loss of each under the weights that the slices before led to."""
+        rows, loss, n = inputs.view(np.int32), np.empty(len(gate), np.float32), len(SLOT_BITS)
         for g in range(GATES):
-            at, i = np.flatnonzero(gate == g), min(depth, DEPTHS - 1) * GATES + g
+            at, i = np.flatnonzero(gate == g), depth * GATES + g
             if not len(at):
                 continue
-            x, y, before, curve = rows.take(at).view(np.float32).reshape(-1, len(SLOT_BITS)), bits.take(at), self.weights[i].copy(), self.curve[i].copy()
+            x = rows.take(at).view(np.int8).reshape(-1, n).T.astype(np.float32, order="C")
+            before, curve = self.weights[i].copy(), self.curve[i].copy()
             for _ in range(1 if self.seen[i] else 4):  # the first slice starts far from the best weights
-                p = 0.5 + 0.5 * np.tanh(0.5 * (x @ self.weights[i].astype(np.float32)))
-                self.curve[i] = curve + (x.T * (p * (1 - p))) @ x
-                self.weights[i] += np.linalg.solve(self.curve[i], x.T @ (y - p) - curve @ (self.weights[i] - before))
+                inverse = (self.weights[i] / -ODDS_SCALE).astype(np.float32) @ x
+                np.exp(np.minimum(inverse, MOST, out=inverse), out=inverse)
+                inverse += 1  # one by the chance of each decision
+                wrong = 1 - 1 / inverse
+                self.curve[i] = curve + (x * (wrong - wrong * wrong)) @ x.T / ODDS_SCALE ** 2
+                self.weights[i] += np.linalg.solve(self.curve[i], x @ wrong / ODDS_SCALE - curve @ (self.weights[i] - before))
             self.seen[i] = True
-            loss[at] = losses(x @ self.weights[i].astype(np.float32), y)
+            loss[at] = np.log(inverse)
         return loss
 
 
-def losses(log_odds: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """What each decision costs, in natural units."""
-    wrong = log_odds * (1 - 2 * bits)
-    return np.log(1 + np.exp(-np.abs(wrong))) + np.maximum(0, wrong)
-
-
 def fit_mix(code: ByteCode, odds: np.ndarray, texts: DataFrame, tokens: TokenCounts) -> tuple[np.ndarray, WordShares]:
     """First weights and word shares that fit all ``texts``, each predicted from the half that it isn't in.
 
@@ -346,11 +375,12 @@ def fit_mix(code: ByteCode, odds: np.ndarray, texts: DataFrame, tokens: TokenCou
                 for _, data, offsets in chunks([batch.filter(pc.equal(batch.column(1), half))], max_bytes=LEARN_BYTES):
                     stream, bounds = model_bytes(data, offsets)
                     order, depths = code.by_depth(stream)
-                    slots, loss = [context[order] for context in contexts(stream, bounds)], np.zeros(len(stream))
-                    for depth, step in depths:
-                        place = code.places[step]
-                        found = inputs_at(odds[1 - half], (slot[:len(step)] ^ place for slot in slots))
-                        loss[:len(step)] += fits.learn(depth, code.bits[step].astype(np.float32), *found)
+                    slots, loss = [context.take(order) for context in contexts(stream, bounds)], np.zeros(len(stream))
+                    for depth, step in enumerate(depths[:DEPTHS - 1]):
+                        loss[:len(step)] += fits.learn(depth, *inputs_at(code, odds[1 - half], (slot[:len(step)] for slot in slots), step))
+                    if depths[DEPTHS - 1:]:  # all deeper ones have the same weights
+                        own, step = np.concatenate([np.arange(len(step)) for step in depths[DEPTHS - 1:]]), np.concatenate(depths[DEPTHS - 1:])
+                        loss += np.bincount(own, fits.learn(DEPTHS - 1, *inputs_at(code, odds[1 - half], (slot.take(own) for slot in slots), step)), len(loss))
                     stops = (stream == SEPARATOR) | (stream == END)
                     log_p = -np.bincount((np.cumsum(stops) - stops)[order], loss, int(stops.sum()))
                     hashes, of, n, lift = shares.compare(frequent.value, data, offsets, log_p, owners(bounds)[stops])
@@ -393,7 +423,8 @@ def lift_cell(odds: np.ndarray) -> np.ndarray:
 def fit(texts: DataFrame, tokens: TokenCounts) -> tuple[ByteCode, np.ndarray, np.ndarray, WordShares]:
     """Byte code, odds, first weights and word shares from all ``texts`` (doc_id, text) and the counts of their tokens."""
     texts = texts.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(2)))
-    code = ByteCode(byte_counts(texts))
+    pairs = pair_counts(texts)
+    code = ByteCode(pairs.sum(axis=0), pairs)
     odds = count_decisions(code, texts)
     return code, odds[2], *fit_mix(code, odds, texts, tokens)
 

@@ -47,8 +47,29 @@ def add_up(values: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     return names, *(np.bincount(at, a, len(names)) for a in amounts)
 
 
+class CountTable:
+    """Counts of tokens by their hashes, which come in ascending order.
+
+    The first bits of a hash tell where to start looking; as hashes are evenly spread, few steps follow."""
+
+    def __init__(self, names: np.ndarray, n: np.ndarray):
+        bits = max(1, len(names).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(names, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self.names, self.n = np.append(names, np.uint64(2**64 - 1)), np.append(n, np.uint32(0))
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The counts of the tokens in the table, 0 for all others."""
+        at = self.first.take(hashes >> self.shift).astype(np.int64)
+        late = np.flatnonzero(self.names.take(at) < hashes)
+        while len(late):
+            at[late] += 1
+            late = late[self.names.take(at[late]) < hashes[late]]
+        return np.where(self.names.take(at) == hashes, self.n.take(at), 0.0)
+
+
 class TokenCounts(NamedTuple):
-    """Counts of all tokens of some texts: packed records of every token, and the frequent ones (hashes, counts) for every task."""
+    """Counts of all tokens of some texts: packed records of every token, and a table of the frequent ones for every task."""
     packed: DataFrame
     total: int
     distinct: int
@@ -92,7 +113,7 @@ def count_tokens(texts: DataFrame, buckets: int) -> TokenCounts:
                 yield pa.RecordBatch.from_arrays([pa.array([found[(found["n"] > often) | (found["key"] == END_OF_TEXT)].tobytes()], pa.binary())], names=["records"])
     kept = counts.select("records").mapInArrow(choose, "records binary").toArrow().column(0).to_pylist()
     frequent = np.sort(np.frombuffer(b"".join(kept), TOKEN), order="key")
-    shared = texts.sparkSession.sparkContext.broadcast((frequent["key"].copy(), frequent["n"].copy()))  # at most FREQUENT_TOKENS
+    shared = texts.sparkSession.sparkContext.broadcast(CountTable(frequent["key"], frequent["n"]))  # at most FREQUENT_TOKENS
     return TokenCounts(counts, n_all, n_distinct, often, shared)
 
 
@@ -109,14 +130,6 @@ def rare_counts(counts: TokenCounts) -> DataFrame:
     return counts.packed.select("records").mapInArrow(unpack, "token long, n long")
 
 
-def look_up(names: np.ndarray, n: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The counts of frequent tokens, 0 for all others."""
-    if not len(names):
-        return np.zeros(len(hashes))
-    at = np.minimum(np.searchsorted(names, hashes), len(names) - 1)
-    return np.where(names[at] == hashes, n[at], 0.0)
-
-
 def unigram_scores(docs: DataFrame, key: Column, learn_from: Column, counts: TokenCounts | None = None) -> DataFrame:
     """One row per distinct ``key``: text_key, n_tokens, n_known, train_tokens and base_score.
 
@@ -131,13 +144,13 @@ def unigram_scores(docs: DataFrame, key: Column, learn_from: Column, counts: Tok
 
     def known(batch, data, offsets):
         hashes, text = tokens(data, offsets)
-        c, n = look_up(*shared.value, hashes), batch.num_rows
+        c, n = shared.value.look_up(hashes), batch.num_rows
         sums = [np.bincount(text, minlength=n), np.bincount(text, c > 0, n).astype(np.int64), np.bincount(text, np.log10(c + 1), n)]
         return pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, sums)], names=["text_key", "n_tokens", "n_frequent", "frequent_log"])
 
     def others(batch, data, offsets):
         hashes, text = tokens(data, offsets)
-        rare = look_up(*shared.value, hashes) == 0
+        rare = shared.value.look_up(hashes) == 0
         pairs, at, n = np.unique(mix(hashes[rare]) + text[rare].astype(np.uint64), return_index=True, return_counts=True)
         return packed_rows(records(TOKEN, hashes[rare][at], batch.column(0).to_numpy()[text[rare][at]], n), buckets)
 

@@ -84,3 +84,23 @@ def test_the_model_learns_from_every_text(spark):
     # One more half of the texts, of words that never come back, makes word counts count for less.
     more = docs.union(spark.createDataFrame([(1000 + i, f"only{i * i}x once{i * 7}y" * 3) for i in range(400)], docs.schema))
     assert context_mixing.fit(more, token_baseline.count_tokens(more, 3))[3].known < shares.known
+
+
+def test_the_byte_before_shortens_the_path_of_a_byte(spark):
+    rows = [(i, f"queen {'xyz'[i % 3]}quay equal") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    code = context_mixing.fit(docs, token_baseline.count_tokens(docs, 3))[0]
+    text = np.frombuffer(rows[0][1].encode(), np.uint8)
+    stream, _ = context_mixing.model_bytes(text, np.array([0, len(text)]))
+    sizes = code.sizes[code.symbols(stream)]
+    assert sizes[1] == 1 < code.lengths[ord("u")]  # nothing but u follows q
+    assert sizes.sum() < code.lengths[stream].sum()
+
+
+def test_count_table_finds_every_token():
+    rng = np.random.default_rng(5)
+    names = np.unique(np.append(rng.integers(0, 2**64, 5000, dtype=np.uint64), np.arange(7, 40, dtype=np.uint64)))  # some close together
+    table = token_baseline.CountTable(names, np.arange(1, len(names) + 1, dtype=np.uint32))
+    others = np.setdiff1d(np.append(names + np.uint64(1), np.array([0, 2**64 - 1], np.uint64)), names)
+    assert table.look_up(names).tolist() == list(range(1, len(names) + 1)) and not table.look_up(others).any()
+    assert token_baseline.CountTable(names[:0], np.zeros(0, np.uint32)).look_up(names).sum() == 0
