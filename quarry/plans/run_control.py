@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators import landing as LD
 from quarry.operators import staging as S
 from quarry.operators.runs import entity_type_resolve
-from quarry.plans.jobs import JOB_ACTOR, normalize_job, stable_id
+from quarry.plans.jobs import JOB_ACTOR, fixed, normalize_job, stable_id
 from quarry.sources.current import CurrentTables
 from quarry.sources.store import TableStore
 from quarry.sources.tables import Tables
@@ -162,9 +162,11 @@ def load_to_canonical_job(spark: SparkSession, base_dir: str, store_root: str) -
     name = lambda part: f"load_{number}_{part}"
     now = F.current_timestamp()
 
-    open_runs = t.ingestion_runs.filter(F.col("state").isin(*TO_LOADED))
-    files = LD.pending_files(t.file_uploads).join(open_runs, "run_id", "left_semi")
-    parsed = planned(store, name("parsed"), lambda: LD.parse_pending(files))
+    open_runs = fixed(t.ingestion_runs.filter(F.col("state").isin(*TO_LOADED)))
+    uploads = LD.pending_files(t.file_uploads).join(open_runs, "run_id", "left_semi")
+    parsed = planned(store, name("parsed"), lambda: LD.parse_pending(uploads))
+    # Once they are parsed, it only matters which files are pending; their text is not read again.
+    files = fixed(uploads.select("file_id", "run_id", "uploaded_at", F.lit("").alias("content")))
     moves = planned(store, name("loaded_runs"), lambda: with_steps(
         open_runs.join(LD.session_load_rollup(files, open_runs, parsed).select("run_id", "fails"), "run_id"),
         F.when(F.col("fails"), steps_from(TO_FAILED)).otherwise(steps_from(TO_LOADED)), F.when(F.col("fails"), "No file of the run could be parsed.")))
@@ -183,8 +185,8 @@ def load_to_canonical_job(spark: SparkSession, base_dir: str, store_root: str) -
     store.append("staging_entities", staged, ["raw_record_id"])
     move_runs(store, more_moves)
 
-    ready = planned(store, name("ready"), lambda: t.staging_entities.filter(F.col("state") == S.READY_FOR_MAPPING).select("staging_id", "run_id"))
-    normalize_job(spark, base_dir, store_root, pass_label=name("pass"))
+    normalize_job(spark, base_dir, store_root, pass_label=name("pass"), before_writing=lambda rows: planned(store, name("ready"), lambda: rows))
+    ready = store.read(name("ready"))
     outcomes = store.read("staging_normalization").select("staging_id", F.col("state").alias("outcome"))
 
     count = lambda rows, column: rows.groupBy("run_id").agg(F.count("*").alias(column))

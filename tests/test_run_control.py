@@ -1,6 +1,7 @@
 """Loads, cancellations and file deletions, also when they are stopped on the way, over small made-up tables."""
 
 import json
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -100,6 +101,25 @@ def test_load_brings_each_run_to_its_end_once(spark, folder, tmp_path, monkeypat
     assert contents(spark, folder, stopped) == want
 
 
+def test_load_reads_each_table_no_more_than_it_must(spark, folder, tmp_path, monkeypatch):
+    reads, pending, read, land = [], [], CurrentTables.__getattr__, RC.LD.land_rows
+    monkeypatch.setattr(CurrentTables, "__getattr__", lambda self, name: reads.append(name) or read(self, name))
+    monkeypatch.setattr(RC.LD, "land_rows", lambda files, *others: pending.append(files) or land(files, *others))
+    assert loaded(RC.load_to_canonical_job(spark, folder, str(tmp_path))) == WANT
+    assert reads.count("staging_entities") == 2
+    assert [files.inputFiles() for files in pending] == [[]]
+
+
+def test_load_counts_staged_rows_with_repeated_or_missing_ids(spark, folder, tmp_path):
+    twice = str(tmp_path / "tables")
+    shutil.copytree(folder, twice, ignore=shutil.ignore_patterns("staging_entities.parquet"))
+    staged = spark.read.parquet(f"{folder}/staging_entities.parquet")
+    nameless = staged.withColumn("staging_id", F.lit(None).cast("string"))
+    staged.union(staged).union(nameless).write.parquet(f"{twice}/staging_entities.parquet")
+    # Each of the two equal rows meets the outcomes of both; a row without an id meets none.
+    assert loaded(RC.load_to_canonical_job(spark, twice, str(tmp_path / "store"))) == WANT - {("r_done", "COMPLETED", 0, 0, 1, 0)} | {("r_done", "COMPLETED", 0, 0, 4, 0)}
+
+
 def test_cancel_only_runs_under_way(spark, folder, tmp_path):
     store = str(tmp_path)
     got = {r.run_id: (r.old_state, r.cancelled) for r in RC.cancel_runs_job(spark, folder, store, "t1", ["r_running", "r_running", "r_idle", "r_done", "nobody"]).collect()}
