audit_feed_dedup: write the events of a day together

Symptom: Appending a batch to the audit table cost far more CPU than cleaning and comparing its events.
Evidence: The table has a folder for each day, and each write task put a file of its own into nearly all of them, often for one or two events. Opening these files, and reading them back, took most of the time: 1717 task seconds, 735 JVM CPU seconds and 73 GC seconds a GB of input, with 164 tasks to read the result.
Fix: The new events are rebalanced by day before they are written. Small days share a task, and a day with very many events is split between several.
Effect: at 1 GB of input CPU 1535 -> 298 s, shuffle 0.02 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.06 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1886 -> 379 s, shuffle 0.11 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.32 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 35 -> 36 MB; with hot keys, at 1 GB of input CPU 1622 -> 267 s, shuffle 0.02 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.06 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -73,14 +73,16 @@ def epoch_writer(out_path: str):
 def new_rows_writer(out_path: str, key: str, event_time: str):
     """foreachBatch function: write the batch's rows whose key no earlier epoch has, replay-safe.
 
-    Repeats of a row share its event time, so only the stored rows of the batch's own days are compared, however old they are."""
+    Repeats of a row share its event time, so only the stored rows of the batch's own days are compared, however old they are.
+    The rows of a day are brought together before they are written, or else every task would write a small file for every day;
+    a day with very many rows is still split between tasks."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.dropDuplicates([key]).withColumn(DAY_COL, F.to_date(event_time)).persist()
         try:
             days = [r[0] for r in rows.select(DAY_COL).distinct().collect()]
             stored = read_epochs(batch.sparkSession, out_path, rows.schema).filter((F.col(EPOCH_COL) < epoch_id) & F.col(DAY_COL).isin(days))
             new = rows.join(stored.select(key), key, "left_anti").select(rows.columns)
-            new.write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{out_path}/{EPOCH_COL}={epoch_id}")
+            new.hint("rebalance", F.col(DAY_COL)).write.mode("overwrite").partitionBy(DAY_COL).parquet(f"{out_path}/{EPOCH_COL}={epoch_id}")
         finally:
             rows.unpersist()
     return write
