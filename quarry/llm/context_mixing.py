@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.packed_shuffle import partitions
+from quarry.llm.packed_shuffle import by_number, partitions
 from quarry.llm.storage import checkpointed
 from quarry.llm.text_arrays import LOWER, chunks, flat_ranges, mix, owners, range_hasher, signed, words
 from quarry.llm.token_baseline import END_OF_TEXT, CountTable, TokenCounts, count_tokens, rare_counts, records
@@ -222,7 +222,7 @@ def count_decisions(code: ByteCode, texts: DataFrame) -> np.ndarray:
             odds = np.log((own[:, 1::2] + PRIOR) / (own[:, ::2] + PRIOR)) * ODDS_SCALE
             odds = np.clip(np.rint(odds), -127, 127).astype(np.int8)
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([odds.tobytes()], pa.binary())], names=["slice", "odds"])
-    found = count(0).union(count(1)).repartition(SLICES, "slice").mapInArrow(add, "slice int, odds binary").collect()
+    found = by_number(count(0).union(count(1)), SLICES, "slice").mapInArrow(add, "slice int, odds binary").collect()
     odds = np.zeros((3, SLICES, cells // 2), np.int8)
     for r in found:
         odds[:, r["slice"]] = np.frombuffer(r["odds"], np.int8).reshape(3, -1)

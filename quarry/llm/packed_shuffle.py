@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def partitions(df: DataFrame) -> int:
@@ -34,6 +33,13 @@ def packed_rows(records: np.ndarray, buckets: int) -> pa.RecordBatch | None:
         names=["bucket", "records"])
 
 
+def by_number(rows: DataFrame, n: int, column: str) -> DataFrame:
+    """Shuffle the rows to ``n`` partitions, each to the one that ``column`` numbers from 0.
+
+    Hashes of so few numbers would leave a third of the partitions empty and send the rows of several numbers to others."""
+    return rows.repartitionById(n, column)
+
+
 def reduce_packed(rows: DataFrame, dtype: np.dtype, function: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``function`` to all records of each shuffle partition; equal keys are in the same partition."""
     n = partitions(rows)
@@ -42,4 +48,4 @@ def reduce_packed(rows: DataFrame, dtype: np.dtype, function: Callable[[np.ndarr
         parts = [np.frombuffer(r.as_buffer(), dtype) for batch in batches for r in batch.column(0)]
         if parts:
             yield from function(np.concatenate(parts))
-    return rows.repartition(n, F.col("bucket")).select("records").mapInArrow(run, schema)
+    return by_number(rows, n, "bucket").select("records").mapInArrow(run, schema)

@@ -6,10 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import context_mixing, token_baseline
+from quarry.llm.packed_shuffle import by_number, packed_rows, partitions, reduce_packed
+from quarry.llm.token_baseline import records
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -33,6 +36,21 @@ def test_baseline_matches_plain_counts(spark, monkeypatch, frequent):
     assert got == want and out.count() == len(texts)
 
 
+def test_every_number_has_a_partition_of_its_own(spark):
+    rows = spark.range(640).select((F.col("id") % 64).cast("int").alias("slice")).union(spark.createDataFrame([(None,)], "slice int"))
+    sizes = by_number(rows, 64, "slice").groupBy(F.spark_partition_id().alias("at")).agg(F.count("*").alias("n"), F.count_distinct("slice").alias("slices")).collect()
+    assert sorted((r["n"], r["slices"]) for r in sizes) == [(10, 1)] * 63 + [(11, 1)]
+
+
+def test_packed_records_are_spread_evenly(spark):
+    n = partitions(spark.range(1))
+    keys = np.array([(2 * i + 1) * 2**63 // n for i in range(n)], np.uint64)
+    one_each = packed_rows(records(token_baseline.TOKEN, keys, np.zeros(n), np.ones(n)), n)
+    rows = spark.createDataFrame(pa.Table.from_batches([one_each]))
+    count = lambda found: iter([pa.RecordBatch.from_arrays([pa.array([len(found)])], names=["n"])])
+    assert [r["n"] for r in reduce_packed(rows, token_baseline.TOKEN, count, "n long").collect()] == [1] * n
+
+
 def test_next_byte_probabilities_sum_to_one():
     code = context_mixing.ByteCode(np.arange(256) ** 2)
     odds = np.random.default_rng(0).integers(-60, 60, sum(1 << b for b in context_mixing.SLOT_BITS)).astype(np.int8)
